@@ -31,12 +31,16 @@ def _uniq(*groups: Sequence[str]) -> list[str]:
 def counted_visits(wh: Warehouse, f: Filters = NO_FILTERS, cal_cols: Sequence[str] = (),
                    cols: Sequence[str] = (), room_cols: Sequence[str] = (),
                    resolve_date: bool = True, resolve_room: bool = True,
-                   room_filter: bool = True, dates: bool = True, years: bool = True) -> DataFrame:
-    """Visits, one row per visit_id, with calendar and room attributes attached."""
+                   room_filter: bool = True, dates: bool = True, years: bool = True,
+                   where: Column | None = None) -> DataFrame:
+    """Visits, one row per visit_id, with calendar and room attributes attached.
+
+    ``where`` restricts the calendar (e.g. one year or one day) before the join.
+    """
     base = _uniq(["visit_id", "client_id", "date_id", "room_id"], cols)
     v = wh.table("visits").select(*base)
     if resolve_date:
-        v = with_calendar(v, wh, cal_cols, f, dates=dates, years=years)
+        v = with_calendar(v, wh, cal_cols, f, dates=dates, years=years, where=where)
     if resolve_room:
         v = with_rooms(v, wh, room_cols, f if room_filter else NO_FILTERS)
     return wh.unique(v.select(*_uniq(["visit_id", "client_id"], cal_cols, room_cols, cols)))
@@ -45,12 +49,12 @@ def counted_visits(wh: Warehouse, f: Filters = NO_FILTERS, cal_cols: Sequence[st
 def counted_sessions(wh: Warehouse, f: Filters = NO_FILTERS, cal_cols: Sequence[str] = (),
                      cols: Sequence[str] = (), room_cols: Sequence[str] = (),
                      resolve_date: bool = True, resolve_room: bool = True,
-                     room_filter: bool = True) -> DataFrame:
+                     room_filter: bool = True, where: Column | None = None) -> DataFrame:
     """Class participations, one row per participation_id, with dimension attributes."""
     base = _uniq(["participation_id", "client_id", "date_id", "room_id"], cols)
     s = wh.table("class_sessions").select(*base)
     if resolve_date:
-        s = with_calendar(s, wh, cal_cols, f)
+        s = with_calendar(s, wh, cal_cols, f, where=where)
     if resolve_room:
         s = with_rooms(s, wh, room_cols, f if room_filter else NO_FILTERS)
     return wh.unique(s.select(*_uniq(["participation_id", "client_id"], cal_cols, room_cols, cols)))

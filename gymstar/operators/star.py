@@ -23,9 +23,14 @@ from gymstar.sources.warehouse import Warehouse
 
 def with_calendar(df: DataFrame, wh: Warehouse, cols: Sequence[str] = ("year", "month"),
                   f: Filters = NO_FILTERS, dates: bool = True, years: bool = True,
-                  how: str = "inner", on: str = "date_id") -> DataFrame:
-    """Join calendar attributes on ``date_id`` (inner: unresolved dates drop)."""
+                  how: str = "inner", on: str = "date_id", where=None) -> DataFrame:
+    """Join calendar attributes on ``date_id`` (inner: unresolved dates drop).
+
+    ``where`` is an extra predicate on calendar columns (a year, month or day).
+    """
     cal = f.calendar(wh.table("calendar_days"), dates=dates, years=years)
+    if where is not None:
+        cal = cal.filter(where)
     cal = cal.select(F.col("date_id").alias(on), *cols)
     return df.join(F.broadcast(cal), on, how)
 
