@@ -49,12 +49,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def ensure_local_checkpoint_dir(spark: SparkSession) -> str:
-    """For local runs and tests only: set a fresh checkpoint folder if none is set."""
+    """The configured checkpoint folder; in local mode only, a fresh one if none is set.
+
+    On a cluster the folder must be named by the cluster's configuration (shared
+    storage); a machine-local temporary folder would be lost with its executor.
+    """
     current = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if current:
         return current.removeprefix("file:")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     path = tempfile.mkdtemp(prefix="gymstar-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path
 
