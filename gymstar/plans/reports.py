@@ -10,12 +10,15 @@ their own names; the test suite runs them in DuckDB and compares.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gymstar.functions.filters import Filters
-from gymstar.operators import (approx, attendance, classes, clients, finance, kpis, olap, reads,
-                               stats)
+from gymstar.operators import (approx, attendance, classes, clients, duration_model, finance, kpis,
+                               olap, reads, running, stats)
+from gymstar.session import ensure_local_checkpoint_dir
 from gymstar.sources.warehouse import Warehouse
 
 # Standard parameters: the as-of date for recency figures, the day, month and
@@ -411,3 +414,52 @@ def approx_active_clients_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_visitors_by_room(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_distinct_visitors_by_room(_wh(spark, root))
+
+
+# Running counts and the visit-duration model.
+
+def visit_running_count(spark: SparkSession, root: str) -> DataFrame:
+    return running.visit_running_count(_wh(spark, root))
+
+
+VISIT_RUNNING_COUNT_SQL = running.VISIT_RUNNING_COUNT_SQL
+
+
+def visit_features(spark: SparkSession, root: str) -> DataFrame:
+    return duration_model.visit_features(_wh(spark, root), AS_OF, NO_FILTERS)
+
+
+VISIT_FEATURES_SQL = duration_model.visit_features_sql(AS_OF.isoformat())
+
+
+def _model_dir(spark: SparkSession, root: str) -> str:
+    """Where the standard model of a warehouse folder lives (under the checkpoint folder)."""
+    tag = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
+    return os.path.join(ensure_local_checkpoint_dir(spark), "duration_model", tag)
+
+
+def _trained(spark: SparkSession, root: str):
+    """The standard model of ``root``: loaded when saved before, else trained and saved."""
+    model_dir = _model_dir(spark, root)
+    if os.path.exists(os.path.join(model_dir, "metrics", "_SUCCESS")):
+        return duration_model.load_duration_model(model_dir), \
+            duration_model.load_metrics(spark, model_dir)
+    data = duration_model.model_input(duration_model.visit_features(_wh(spark, root), AS_OF))
+    return duration_model.train_duration_model(data, model_dir)
+
+
+def duration_model_train(spark: SparkSession, root: str) -> DataFrame:
+    return _trained(spark, root)[1]
+
+
+def feature_importances(spark: SparkSession, root: str) -> DataFrame:
+    return duration_model.feature_importances(_trained(spark, root)[0])
+
+
+def duration_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Score the feature table, write the scores as a table and return it."""
+    model, _ = _trained(spark, root)
+    scores = duration_model.score_visits(model, visit_features(spark, root))
+    path = os.path.join(_model_dir(spark, root), "scores")
+    scores.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
