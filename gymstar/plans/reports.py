@@ -12,12 +12,15 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gymstar.functions.filters import Filters
 from gymstar.operators import (approx, attendance, classes, clients, duration_model, finance, kpis,
                                olap, reads, running, stats)
+from gymstar.operators import quality
+from gymstar.plans import changes, export, load, refresh
 from gymstar.session import ensure_local_checkpoint_dir
 from gymstar.sources.warehouse import Warehouse
 
@@ -463,3 +466,111 @@ def duration_scoring(spark: SparkSession, root: str) -> DataFrame:
     path = os.path.join(_model_dir(spark, root), "scores")
     scores.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# Quality checks, write-back jobs, loads, exports and refreshes. Jobs that
+# write take their output folder under the session's checkpoint folder.
+
+def _job_dir(spark: SparkSession, job: str, root: str, fresh: bool = True) -> str:
+    tag = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
+    base = os.path.join(ensure_local_checkpoint_dir(spark), job, tag)
+    if not fresh:
+        return base
+    os.makedirs(base, exist_ok=True)
+    return tempfile.mkdtemp(prefix="run-", dir=base)
+
+
+def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    return quality.constraint_violations(_wh(spark, root))
+
+
+CONSTRAINT_VIOLATIONS_SQL = quality.CONSTRAINT_VIOLATIONS_SQL
+
+
+def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.data_quality_report(_wh(spark, root))
+
+
+DATA_QUALITY_REPORT_SQL = quality.DATA_QUALITY_REPORT_SQL
+
+
+def append_visits_validated(spark: SparkSession, root: str) -> DataFrame:
+    wh, out = _wh(spark, root), _job_dir(spark, "append_visits", root)
+    return changes.append_visits_validated(
+        wh.table("visits"), wh.table("members"), wh.table("rooms"), wh.table("calendar_days"),
+        f"{out}/visits.parquet", f"{out}/_quarantine/visits", out)
+
+
+APPEND_VISITS_VALIDATED_SQL = quality.APPEND_VISITS_VALIDATED_SQL
+
+
+def append_members_validated(spark: SparkSession, root: str) -> DataFrame:
+    wh, out = _wh(spark, root), _job_dir(spark, "append_members", root)
+    return changes.append_members_validated(
+        wh.table("members"), wh.table("addresses"), f"{out}/members.parquet",
+        f"{out}/_quarantine/members", out)
+
+
+APPEND_MEMBERS_VALIDATED_SQL = quality.APPEND_MEMBERS_VALIDATED_SQL
+
+
+def insert_if_absent_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Target: visit rows entered in 2024; batch: the whole visits table."""
+    wh = _wh(spark, root)
+    target = changes.entered_in_year(wh.table("visits"), 2024)
+    return changes.insert_if_absent(spark, target, wh.table("visits"), "visit_id",
+                                    _job_dir(spark, "insert_if_absent", root), "visits")
+
+
+INSERT_IF_ABSENT_VISITS_SQL = quality.INSERT_IF_ABSENT_VISITS_SQL
+
+
+def upsert_specialisations(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return changes.upsert_specialisations(spark, wh.table("specialisations"),
+                                          wh.table("specialisation_feed"),
+                                          _job_dir(spark, "upsert_specialisations", root))
+
+
+UPSERT_SPECIALISATIONS_SQL = quality.UPSERT_SPECIALISATIONS_SQL
+
+
+def apply_member_changes(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return changes.apply_member_changes(spark, wh.table("members"), wh.table("member_changes"),
+                                        _job_dir(spark, "apply_member_changes", root))
+
+
+APPLY_MEMBER_CHANGES_SQL = quality.APPLY_MEMBER_CHANGES_SQL
+
+
+def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    return load.load_warehouse(spark, root, _job_dir(spark, "load_warehouse", root))
+
+
+LOAD_WAREHOUSE_SQL = load.LOAD_WAREHOUSE_SQL
+
+
+def replace_load(spark: SparkSession, root: str) -> DataFrame:
+    """Replaces the warehouse kept for ``root`` (the same folder on every call)."""
+    return load.replace_load(spark, root, _job_dir(spark, "replace_load", root, fresh=False))
+
+
+REPLACE_LOAD_SQL = load.REPLACE_LOAD_SQL
+
+
+def export_tables_csv(spark: SparkSession, root: str) -> DataFrame:
+    return export.export_tables_csv(_wh(spark, root), _job_dir(spark, "export_csv", root))
+
+
+EXPORT_TABLES_CSV_SQL = export.EXPORT_TABLES_CSV_SQL
+
+
+def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.dashboard_refresh(_wh(spark, root), _job_dir(spark, "dashboard", root, fresh=False),
+                                     AS_OF, NO_FILTERS)
+
+
+def rest_reports_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.rest_reports_refresh(_wh(spark, root), _job_dir(spark, "reports", root, fresh=False),
+                                        AS_OF, DAY)
