@@ -22,6 +22,7 @@ from gymstar.operators import (approx, attendance, classes, clients, duration_mo
 from gymstar.operators import quality
 from gymstar.plans import changes, export, load, refresh
 from gymstar.session import ensure_local_checkpoint_dir
+from gymstar.streaming import jobs as streams
 from gymstar.sources.warehouse import Warehouse
 
 # Standard parameters: the as-of date for recency figures, the day, month and
@@ -574,3 +575,43 @@ def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
 def rest_reports_refresh(spark: SparkSession, root: str) -> DataFrame:
     return refresh.rest_reports_refresh(_wh(spark, root), _job_dir(spark, "reports", root, fresh=False),
                                         AS_OF, DAY)
+
+
+# Streams: the raw table file is the stream source; state and results live
+# in a fresh folder under the checkpoint folder.
+
+def stream_hourly_attendance(spark: SparkSession, root: str) -> DataFrame:
+    return streams.stream_hourly_attendance(spark, os.path.join(root, "visits.parquet"),
+                                            _job_dir(spark, "stream_hourly", root))
+
+
+STREAM_HOURLY_ATTENDANCE_SQL = streams.HOURLY_ATTENDANCE_SQL
+
+
+def stream_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return streams.stream_monthly_revenue(spark, os.path.join(root, "payments.parquet"),
+                                          wh.table("calendar_days"), _job_dir(spark, "stream_revenue", root))
+
+
+STREAM_MONTHLY_REVENUE_SQL = streams.MONTHLY_REVENUE_STREAM_SQL
+
+
+def stream_ingest_visits(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return streams.stream_ingest_visits(spark, os.path.join(root, "visits.parquet"), wh.table("members"),
+                                        wh.table("rooms"), wh.table("calendar_days"),
+                                        _job_dir(spark, "stream_ingest", root))
+
+
+STREAM_INGEST_VISITS_SQL = streams.INGEST_VISITS_SQL
+
+
+def stream_member_changes(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return streams.stream_member_changes(spark, wh.table("members"),
+                                         os.path.join(root, "member_changes.parquet"),
+                                         _job_dir(spark, "stream_members", root))
+
+
+STREAM_MEMBER_CHANGES_SQL = quality.APPLY_MEMBER_CHANGES_SQL

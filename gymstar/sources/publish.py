@@ -47,6 +47,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+
+
 def current_run(spark: SparkSession, root: str) -> str | None:
     """The newest published run of ``root``, or None."""
     path, fs = _fs(spark, f"{root.rstrip('/')}/{MARKERS}")
