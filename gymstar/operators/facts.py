@@ -32,18 +32,20 @@ def counted_visits(wh: Warehouse, f: Filters = NO_FILTERS, cal_cols: Sequence[st
                    cols: Sequence[str] = (), room_cols: Sequence[str] = (),
                    resolve_date: bool = True, resolve_room: bool = True,
                    room_filter: bool = True, dates: bool = True, years: bool = True,
-                   where: Column | None = None) -> DataFrame:
+                   where: Column | None = None, client: bool = True) -> DataFrame:
     """Visits, one row per visit_id, with calendar and room attributes attached.
 
-    ``where`` restricts the calendar (e.g. one year or one day) before the join.
+    ``where`` restricts the calendar (e.g. one year or one day) before the join;
+    ``client=False`` leaves ``client_id`` out when the report never needs it.
     """
-    base = _uniq(["visit_id", "client_id", "date_id", "room_id"], cols)
+    keep = ["visit_id", "client_id"] if client else ["visit_id"]
+    base = _uniq(keep, ["date_id", "room_id"], cols)
     v = wh.table("visits").select(*base)
     if resolve_date:
         v = with_calendar(v, wh, cal_cols, f, dates=dates, years=years, where=where)
     if resolve_room:
         v = with_rooms(v, wh, room_cols, f if room_filter else NO_FILTERS)
-    return wh.unique(v.select(*_uniq(["visit_id", "client_id"], cal_cols, room_cols, cols)))
+    return wh.unique(v.select(*_uniq(keep, cal_cols, room_cols, cols)))
 
 
 def counted_sessions(wh: Warehouse, f: Filters = NO_FILTERS, cal_cols: Sequence[str] = (),
