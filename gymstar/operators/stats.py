@@ -3,7 +3,7 @@ and visit duration.
 
 The correlation of a pair needs only six sums over the rows where both values
 are present: n, Σx, Σy, Σx², Σy², Σxy. All four variables are integers, so
-the sums are exact. They are first accumulated per client over the visits
+the sums are exact: LONG per client, DECIMAL(38,0) across clients. They are first accumulated per client over the visits
 (map-side combinable, so a client holding a large share of visits costs one
 partial row per task), then joined to the member row for the age, which is
 constant per client (Σ age·y = age · Σy), and summed. The final formula runs
@@ -34,10 +34,15 @@ def _as_date(value) -> dt.date:
 
 
 def _big(c):
-    """Widen before summing: squares of large sums must not overflow a long."""
+    """Widen before the global sums: totals over all clients may outgrow a long."""
     return c.cast(BIG)
 
 
+def _long(c):
+    """Per-client sums stay LONG (fast aggregation buffers); one client cannot overflow them."""
+    return c.cast("long")
+
+
 def _both(a: str, b: str):
     return F.col(a).isNotNull() & F.col(b).isNotNull()
 
@@ -46,15 +51,15 @@ def _per_client_sums(v: DataFrame) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("n")]
     for x in VISIT_VARS:
         aggs += [F.count(x).alias(f"n_{x}"), F.sum(x).alias(f"s_{x}"),
-                 F.sum(_big(F.col(x) * F.col(x))).alias(f"q_{x}")]
+                 F.sum(_long(F.col(x) * F.col(x))).alias(f"q_{x}")]
     for x, y in combinations(VISIT_VARS, 2):
         both = _both(x, y)
         aggs += [F.count(F.when(both, F.lit(1))).alias(f"n_{x}_{y}"),
                  F.sum(F.when(both, F.col(x))).alias(f"sx_{x}_{y}"),
                  F.sum(F.when(both, F.col(y))).alias(f"sy_{x}_{y}"),
-                 F.sum(F.when(both, _big(F.col(x) * F.col(x)))).alias(f"qx_{x}_{y}"),
-                 F.sum(F.when(both, _big(F.col(y) * F.col(y)))).alias(f"qy_{x}_{y}"),
-                 F.sum(F.when(both, _big(F.col(x) * F.col(y)))).alias(f"p_{x}_{y}")]
+                 F.sum(F.when(both, _long(F.col(x) * F.col(x)))).alias(f"qx_{x}_{y}"),
+                 F.sum(F.when(both, _long(F.col(y) * F.col(y)))).alias(f"qy_{x}_{y}"),
+                 F.sum(F.when(both, _long(F.col(x) * F.col(y)))).alias(f"p_{x}_{y}")]
     return v.groupBy("client_id").agg(*aggs)
 
 
@@ -90,8 +95,8 @@ def correlation_matrix(wh: Warehouse, as_of, f: Filters = NO_FILTERS) -> DataFra
               F.sum(F.when(has_age, a * F.col("n"))).alias("s_age"),
               F.sum(F.when(has_age, a * a * F.col("n"))).alias("q_age")]
     for x in VISIT_VARS:
-        totals += [F.sum(f"n_{x}").alias(f"n_{x}"), F.sum(f"s_{x}").alias(f"s_{x}"),
-                   F.sum(f"q_{x}").alias(f"q_{x}"),
+        totals += [F.sum(f"n_{x}").alias(f"n_{x}"), F.sum(_big(F.col(f"s_{x}"))).alias(f"s_{x}"),
+                   F.sum(_big(F.col(f"q_{x}"))).alias(f"q_{x}"),
                    F.sum(F.when(has_age, F.col(f"n_{x}"))).alias(f"n_age_{x}"),
                    F.sum(F.when(has_age, a * F.col(f"n_{x}"))).alias(f"sx_age_{x}"),
                    F.sum(F.when(has_age, F.col(f"s_{x}"))).alias(f"sy_age_{x}"),
@@ -99,7 +104,8 @@ def correlation_matrix(wh: Warehouse, as_of, f: Filters = NO_FILTERS) -> DataFra
                    F.sum(F.when(has_age, F.col(f"q_{x}"))).alias(f"qy_age_{x}"),
                    F.sum(F.when(has_age, a * F.col(f"s_{x}"))).alias(f"p_age_{x}")]
     for x, y in combinations(VISIT_VARS, 2):
-        totals += [F.sum(f"{k}_{x}_{y}").alias(f"{k}_{x}_{y}") for k in ("n", "sx", "sy", "qx", "qy", "p")]
+        totals += [F.sum(_big(F.col(f"{k}_{x}_{y}"))).alias(f"{k}_{x}_{y}")
+                   for k in ("n", "sx", "sy", "qx", "qy", "p")]
     sums = joined.agg(*totals)
 
     c = F.col
