@@ -126,6 +126,21 @@ def data_quality_report(wh: Warehouse, tables: Sequence[str] = tuple(RULES)) ->
                     .cast("double").alias("share_pct")))
 
 
+# Entry resolution and validated appends.
+
+def resolve_entry_dates(entries: DataFrame, calendar: DataFrame, date_col: str = "visit_date",
+                        time_col: str = "visit_time") -> DataFrame:
+    """Attach ``date_id`` and ``entered_at`` to entries given as a date and a time of day.
+
+    The calendar key comes from a join on the date (NULL when the date is not a
+    calendar day, which validation then rejects as an unknown or missing date);
+    ``entered_at`` combines the date with the 'HH:mm[:ss]' time.
+    """
+    days = F.broadcast(calendar.select(F.col("full_date").alias(date_col), "date_id"))
+    stamp = F.to_timestamp_ntz(F.concat_ws(" ", F.col(date_col).cast("string"), F.col(time_col)))
+    return entries.join(days, date_col, "left").withColumn("entered_at", stamp)
+
+
 # Validated appends.
 
 VISIT_REASONS = ("missing_value", "bad_duration", "unknown_client", "unknown_room", "unknown_date")

@@ -25,6 +25,39 @@ def _check_page(skip: int, limit: int) -> None:
         raise ValueError(f"limit must be an integer in 1..{MAX_PAGE}, got {limit!r}")
 
 
+def page_table(wh: Warehouse, table: str, skip: int = 0, limit: int = 100, **equal_to) -> DataFrame:
+    """One page of any table's distinct rows in key order, with optional equality filters."""
+    from gymstar.schema import RULES
+
+    _check_page(skip, limit)
+    df = wh.table(table)
+    for col, value in equal_to.items():
+        if value is not None:
+            df = df.filter(F.col(col) == F.lit(value))
+    return df.distinct().orderBy(RULES[table].key).offset(skip).limit(limit)
+
+
+def address_picklist(wh: Warehouse, size: int = 10) -> DataFrame:
+    """The first ``size`` addresses in key order, with a one-line label (for entry forms)."""
+    a = wh.table("addresses")
+    label = F.concat_ws(", ", F.concat_ws(" ", "street", "house_no"), F.concat_ws(" ", "postal_code", "city"))
+    return a.orderBy("address_id").limit(size).select("address_id", label.alias("label"))
+
+
+ADDRESS_PICKLIST_SQL = """
+SELECT address_id, concat_ws(', ', concat_ws(' ', street, house_no), concat_ws(' ', postal_code, city)) AS label
+FROM addresses ORDER BY address_id LIMIT 10
+"""
+
+
+def room_list(wh: Warehouse) -> DataFrame:
+    """All rooms with label and capacity, in key order."""
+    return wh.table("rooms").select("room_id", "room_label", "capacity").orderBy("room_id")
+
+
+ROOM_LIST_SQL = "SELECT room_id, room_label, capacity FROM rooms ORDER BY room_id"
+
+
 def page_visits(wh: Warehouse, client_id: int | None = None, skip: int = 0, limit: int = 100) -> DataFrame:
     """Positions skip+1..skip+limit of the distinct visit rows in visit_id order."""
     _check_page(skip, limit)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gymstar.operators.quality import flag_missing, row_rule_checks, shared_values
+from gymstar.plans.export import read_csv
 from gymstar.schema import RULES, SCHEMAS, WAREHOUSE_TABLES
 from gymstar.sources import publish
 
@@ -26,8 +27,14 @@ QUARANTINE = "_quarantine"
 SUMMARY = "_summary"
 
 
-def read_raw(spark: SparkSession, raw_root: str, table: str) -> DataFrame:
-    """A raw table read with its declared schema (no inference)."""
+def read_raw(spark: SparkSession, raw_root: str, table: str, fmt: str = "parquet") -> DataFrame:
+    """A raw table read with its declared schema (no inference).
+
+    ``fmt="parquet"`` reads ``<raw_root>/<table>.parquet``; ``fmt="csv"`` reads the
+    header-row text folder ``<raw_root>/<table>/`` as written by the CSV export.
+    """
+    if fmt == "csv":
+        return read_csv(spark, os.path.join(raw_root, table), SCHEMAS[table])
     return spark.read.schema(SCHEMAS[table]).parquet(os.path.join(raw_root, f"{table}.parquet"))
 
 
@@ -53,7 +60,7 @@ def validate_table(rows: DataFrame, table: str, parents: dict[str, DataFrame]) -
                       F.col("_fail.column").alias("_column"))
 
 
-def load_tables(spark: SparkSession, raw_root: str, target_root: str) -> tuple[str, str]:
+def load_tables(spark: SparkSession, raw_root: str, target_root: str, fmt: str = "parquet") -> tuple[str, str]:
     """Validate and write all ten tables into a new run of ``target_root``, then publish it.
 
     Returns (run_id, run folder). The run folder holds one Parquet folder per
@@ -64,7 +71,7 @@ def load_tables(spark: SparkSession, raw_root: str, target_root: str) -> tuple[s
     loaded: dict[str, DataFrame] = {}
     summaries = []
     for table in WAREHOUSE_TABLES:
-        raw = read_raw(spark, raw_root, table)
+        raw = read_raw(spark, raw_root, table, fmt)
         checked = validate_table(raw.distinct(), table, loaded)
         table_path = f"{out}/{table}.parquet"
         checked.write.mode("overwrite").parquet(f"{out}/_checked/{table}")
@@ -92,19 +99,19 @@ def load_tables(spark: SparkSession, raw_root: str, target_root: str) -> tuple[s
     return run_id, out
 
 
-def load_warehouse(spark: SparkSession, raw_root: str, target_root: str) -> DataFrame:
+def load_warehouse(spark: SparkSession, raw_root: str, target_root: str, fmt: str = "parquet") -> DataFrame:
     """Load the raw tables into ``target_root``; per table rows read, loaded, copies, rejected."""
-    _, out = load_tables(spark, raw_root, target_root)
+    _, out = load_tables(spark, raw_root, target_root, fmt)
     return spark.read.parquet(f"{out}/{SUMMARY}")
 
 
-def replace_load(spark: SparkSession, raw_root: str, target_root: str) -> DataFrame:
+def replace_load(spark: SparkSession, raw_root: str, target_root: str, fmt: str = "parquet") -> DataFrame:
     """Replace whatever ``target_root`` published with a fresh validated load; rows written per table.
 
     The previous version stays readable until the new one is published and
     is no longer current afterwards; the result does not depend on it.
     """
-    _, out = load_tables(spark, raw_root, target_root)
+    _, out = load_tables(spark, raw_root, target_root, fmt)
     return spark.read.parquet(f"{out}/{SUMMARY}").select(
         "table_name", F.col("rows_loaded").alias("rows_written"))
 

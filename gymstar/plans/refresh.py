@@ -1,7 +1,9 @@
 """Refresh jobs: compute every dashboard result, or every analytics-service
 report, and write each to its own folder.
 
-A result folder counts as done once Spark has written its ``_SUCCESS``
+The fact tables are de-duplicated once into ``<out_root>/_facts`` and every
+report reads that copy, so the de-duplication shuffle is paid once per fact,
+not once per report. A result folder counts as done once Spark has written its ``_SUCCESS``
 marker; a rerun after a stop skips finished results and writes only the
 missing ones. The returned frame lists each result with its row count, read
 back from what was written.
@@ -100,11 +102,13 @@ def write_results(spark: SparkSession, results: dict[str, Callable[[], DataFrame
 def dashboard_refresh(wh: Warehouse, out_root: str, as_of: dt.date,
                       f: Filters = NO_FILTERS) -> DataFrame:
     """Every dashboard result for one filter set, one folder each (CSV copies of the downloads)."""
+    wh = wh.with_unique_facts(f"{out_root.rstrip('/')}/_facts")
     out = write_results(wh.spark, dashboard_results(wh, f, as_of), out_root, DOWNLOADS)
     return out.withColumnRenamed("name", "result_name")
 
 
 def rest_reports_refresh(wh: Warehouse, out_root: str, as_of: dt.date, day: dt.date) -> DataFrame:
     """Every analytics-service report for one as-of date and day, one folder each."""
+    wh = wh.with_unique_facts(f"{out_root.rstrip('/')}/_facts")
     out = write_results(wh.spark, service_reports(wh, as_of, day), out_root)
     return out.withColumnRenamed("name", "report_name")

@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
-import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +21,7 @@ from gymstar.operators import (approx, attendance, classes, clients, duration_mo
 from gymstar.operators import quality
 from gymstar.plans import changes, export, load, refresh
 from gymstar.session import ensure_local_checkpoint_dir
+from gymstar.sources import publish
 from gymstar.streaming import jobs as streams
 from gymstar.sources.warehouse import Warehouse
 
@@ -405,6 +405,20 @@ def member_picklist(spark: SparkSession, root: str) -> DataFrame:
 MEMBER_PICKLIST_SQL = reads.MEMBER_PICKLIST_SQL
 
 
+def address_picklist(spark: SparkSession, root: str) -> DataFrame:
+    return reads.address_picklist(_wh(spark, root))
+
+
+ADDRESS_PICKLIST_SQL = reads.ADDRESS_PICKLIST_SQL
+
+
+def room_list(spark: SparkSession, root: str) -> DataFrame:
+    return reads.room_list(_wh(spark, root))
+
+
+ROOM_LIST_SQL = reads.ROOM_LIST_SQL
+
+
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return reads.table_row_counts(_wh(spark, root))
 
@@ -439,13 +453,13 @@ VISIT_FEATURES_SQL = duration_model.visit_features_sql(AS_OF.isoformat())
 def _model_dir(spark: SparkSession, root: str) -> str:
     """Where the standard model of a warehouse folder lives (under the checkpoint folder)."""
     tag = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
-    return os.path.join(ensure_local_checkpoint_dir(spark), "duration_model", tag)
+    return f"{ensure_local_checkpoint_dir(spark).rstrip('/')}/duration_model/{tag}"
 
 
 def _trained(spark: SparkSession, root: str):
     """The standard model of ``root``: loaded when saved before, else trained and saved."""
     model_dir = _model_dir(spark, root)
-    if os.path.exists(os.path.join(model_dir, "metrics", "_SUCCESS")):
+    if publish.exists(spark, f"{model_dir}/metrics/_SUCCESS"):
         return duration_model.load_duration_model(model_dir), \
             duration_model.load_metrics(spark, model_dir)
     data = duration_model.model_input(duration_model.visit_features(_wh(spark, root), AS_OF))
@@ -473,12 +487,10 @@ def duration_scoring(spark: SparkSession, root: str) -> DataFrame:
 # write take their output folder under the session's checkpoint folder.
 
 def _job_dir(spark: SparkSession, job: str, root: str, fresh: bool = True) -> str:
+    """A folder for one job's output under the checkpoint folder (new per run unless ``fresh=False``)."""
     tag = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
-    base = os.path.join(ensure_local_checkpoint_dir(spark), job, tag)
-    if not fresh:
-        return base
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix="run-", dir=base)
+    base = f"{ensure_local_checkpoint_dir(spark).rstrip('/')}/{job}/{tag}"
+    return f"{base}/run-{publish.new_run_id()}" if fresh else base
 
 
 def constraint_violations(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -62,9 +61,3 @@ def ensure_local_checkpoint_dir(spark: SparkSession) -> str:
     path = tempfile.mkdtemp(prefix="gymstar-ckpt-")
     spark.sparkContext.setCheckpointDir(path)
     return path
-
-
-def fresh_dir(root: str, prefix: str) -> str:
-    """A new, empty folder under ``root`` for one run's output."""
-    os.makedirs(root, exist_ok=True)
-    return tempfile.mkdtemp(prefix=prefix, dir=root)

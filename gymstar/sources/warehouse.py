@@ -20,7 +20,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gymstar.schema import FIXED_DIMENSIONS, SCHEMAS
+from gymstar.schema import FACT_KEYS, FIXED_DIMENSIONS, SCHEMAS
+from gymstar.sources import publish
 
 
 class Warehouse:
@@ -54,6 +55,23 @@ class Warehouse:
         tables[name] = df
         return Warehouse(self.spark, self.root, self.unique_facts, tables)
 
+    def with_unique_facts(self, out_dir: str) -> "Warehouse":
+        """A warehouse whose facts are copy-free, written once under ``out_dir``.
+
+        Jobs that run many reports pay the de-duplication shuffle once per fact
+        table instead of once per report. A fact already written there (its
+        ``_SUCCESS`` marker present) is reused, so a resumed job does not redo it.
+        """
+        if self.unique_facts:
+            return self
+        tables = dict(self._tables)
+        for name in FACT_KEYS:
+            path = os.path.join(out_dir, f"{name}.parquet")
+            if not publish.exists(self.spark, os.path.join(path, "_SUCCESS")):
+                self.table(name).distinct().write.mode("overwrite").parquet(path)
+            tables[name] = self.spark.read.parquet(path)
+        return Warehouse(self.spark, self.root, unique_facts=True, tables=tables)
+
     def dim(self, name: str) -> DataFrame:
         """A dimension, marked for broadcast when its size is fixed by design."""
         df = self.table(name)

@@ -79,7 +79,8 @@ def test_csv_export_round_trips_awkward_values(spark, scratch):
     # Made-up member rows with commas, quotes, line breaks, empty text and NULLs.
     rows = [member(1, first='Anna, "Ania"', last="Line\nBreak", gender="K"),
             member(2, first="", last=None, gender=None, address=7, birth=None),
-            member(3, first="Zoë", last="Ørsted", gender="M", birth=dt.date(2000, 2, 29))]
+            member(3, first="Zoë", last="Ørsted", gender="M", birth=dt.date(2000, 2, 29)),
+            member(4, first=" padded ", last="tab\tend ", gender="M ")]
     df = spark.createDataFrame(rows, SCHEMAS["members"])
     path = f"{scratch}/members"
     export.write_csv(df, path)
