@@ -60,6 +60,15 @@ def dow_sunday0(ts) -> Column:
     return F.dayofweek(col_or(ts)) - F.lit(1)
 
 
+def without_flags(df, keep: bool = False):
+    """Drop the ``g_*`` subtotal flag columns of a super-aggregate unless ``keep``.
+
+    Drop them only for display: a subtotal's NULL key is told from a NULL
+    group only by its flag.
+    """
+    return df if keep else df.select([c for c in df.columns if not c.startswith("g_")])
+
+
 def zero_if_null(c) -> Column:
     return F.coalesce(col_or(c), F.lit(0))
 

@@ -23,9 +23,6 @@ from pyspark.sql import functions as F
 from gymstar.schema import RULES, SCHEMAS, TableRules
 from gymstar.sources.warehouse import Warehouse
 
-RULE_ORDER = ("not_null", "width", "check", "fk", "unique")
-
-
 def _check_violation(col: str, kind: str, arg) -> Column:
     c = F.col(col)
     if kind == "in":

@@ -32,10 +32,15 @@ def read_raw(spark: SparkSession, raw_root: str, table: str, fmt: str = "parquet
 
     ``fmt="parquet"`` reads ``<raw_root>/<table>.parquet``; ``fmt="csv"`` reads the
     header-row text folder ``<raw_root>/<table>/`` as written by the CSV export.
+    A table absent from the delivery loads as empty (its children then find no
+    parents and are rejected, as the foreign keys demand).
     """
+    path = os.path.join(raw_root, table if fmt == "csv" else f"{table}.parquet")
+    if not publish.exists(spark, path):
+        return spark.createDataFrame([], SCHEMAS[table])
     if fmt == "csv":
-        return read_csv(spark, os.path.join(raw_root, table), SCHEMAS[table])
-    return spark.read.schema(SCHEMAS[table]).parquet(os.path.join(raw_root, f"{table}.parquet"))
+        return read_csv(spark, path, SCHEMAS[table])
+    return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
 def validate_table(rows: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataFrame:

@@ -100,11 +100,6 @@ def add_counts(prev: DataFrame, inc: DataFrame, keys: Sequence[str], measures: S
                                   .alias(m) for m in measures])
 
 
-def touched(batch: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """The distinct partition values a batch touches (a few rows per batch)."""
-    return batch.select(*cols).distinct()
-
-
 def publish_version(spark: SparkSession, df: DataFrame, root: str, batch_id: int) -> str:
     """Write ``df`` as version ``batch_id`` of ``root`` and commit it (idempotent per batch)."""
     version = f"{batch_id:012d}"

@@ -44,3 +44,25 @@ def test_pick_lists(spark):
         ["Krótka 1A, Gdańsk", "Długa 5, 30-001 Kraków"]
     assert [r["room_id"] for r in reads.room_list(wh).collect()] == [1, 2, 10]
     assert [r["room_id"] for r in reads.page_table(wh, "rooms", skip=1, limit=1).collect()] == [2]
+
+
+def test_absent_raw_table_loads_as_empty_and_children_are_rejected(spark, scratch):
+    import glob
+    import shutil
+    small = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    raw = f"{scratch}/raw"
+    os.makedirs(raw)
+    for f in glob.glob(f"{small}/*.parquet"):
+        if not f.endswith("/rooms.parquet"):
+            shutil.copy(f, raw)
+    summary = {r["table_name"]: r for r in load.load_warehouse(spark, raw, f"{scratch}/wh").collect()}
+    assert summary["rooms"]["rows_read"] == 0
+    assert summary["visits"]["rows_loaded"] == 0 and summary["class_sessions"]["rows_loaded"] == 0
+    assert summary["payments"]["rows_loaded"] > 0
+
+
+def test_flags_are_dropped_only_when_asked(spark):
+    from gymstar.functions.columns import without_flags
+    df = spark.createDataFrame([(1, 0, 5)], "year int, g_year int, visits int")
+    assert without_flags(df).columns == ["year", "visits"]
+    assert without_flags(df, keep=True).columns == df.columns
