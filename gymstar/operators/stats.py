@@ -3,8 +3,9 @@ and visit duration.
 
 The correlation of a pair needs only six sums over the rows where both values
 are present: n, Σx, Σy, Σx², Σy², Σxy. All four variables are integers, so
-the sums are exact: LONG per client, DECIMAL(38,0) across clients. They are first accumulated per client over the visits
-(map-side combinable, so a client holding a large share of visits costs one
+the sums are exact: LONG per client, DECIMAL(38,0) across clients. They are
+first accumulated per client over the visits (map-side combinable, so a
+client holding a large share of visits costs one
 partial row per task), then joined to the member row for the age, which is
 constant per client (Σ age·y = age · Σy), and summed. The final formula runs
 in DECIMAL(38,0), so no cancellation error creeps in; zero variance or fewer
