@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from gymstar.operators.quality import flag_missing, row_rule_checks, shared_values
 from gymstar.plans.export import read_csv
-from gymstar.schema import RULES, SCHEMAS, WAREHOUSE_TABLES
+from gymstar.schema import FACT_KEYS, RULES, SCHEMAS, WAREHOUSE_TABLES
 from gymstar.sources import publish
 
 QUARANTINE = "_quarantine"
@@ -81,8 +81,16 @@ def load_tables(spark: SparkSession, raw_root: str, target_root: str, fmt: str =
         table_path = f"{out}/{table}.parquet"
         checked.write.mode("overwrite").parquet(f"{out}/_checked/{table}")
         checked = spark.read.parquet(f"{out}/_checked/{table}")
-        checked.where(F.col("_rule").isNull()).select(*SCHEMAS[table].fieldNames()) \
-            .write.mode("overwrite").parquet(table_path)
+        loaded_rows = checked.where(F.col("_rule").isNull()).select(*SCHEMAS[table].fieldNames())
+        writer = loaded_rows.write.mode("overwrite")
+        if table in FACT_KEYS:
+            # Facts by calendar key: reports filtered by date or year prune whole
+            # folders at run time (dynamic partition pruning through the
+            # broadcast, filtered calendar). The rebalance hint groups rows by
+            # day for few files, and adaptive execution splits a day too large
+            # for one task.
+            writer = loaded_rows.hint("rebalance", "date_id").write.mode("overwrite").partitionBy("date_id")
+        writer.parquet(table_path)
         (checked.where(F.col("_rule").isNotNull())
          .select(F.lit(table).alias("table_name"), F.col("_rule").alias("rule"),
                  F.col("_column").alias("column_name"),

@@ -47,7 +47,11 @@ class Warehouse:
         """The table as stored: every row, copies included."""
         if name in self._tables:
             return self._tables[name]
-        return self.spark.read.parquet(self.path(name))
+        df = self.spark.read.parquet(self.path(name))
+        if name in SCHEMAS and df.columns != SCHEMAS[name].fieldNames():
+            # Partitioned tables list partition columns last; restore the declared order.
+            df = df.select(*SCHEMAS[name].fieldNames())
+        return df
 
     def with_table(self, name: str, df: DataFrame) -> "Warehouse":
         """A copy of this warehouse with one table replaced."""

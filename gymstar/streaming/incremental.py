@@ -57,8 +57,9 @@ def append_new_rows(batch: DataFrame, store_path: str, key: str, partition_cols:
     if store_exists(spark, store_path):
         stored = spark.read.parquet(store_path).select(*partition_cols, key)
         rows = rows.join(stored, [*partition_cols, key], "left_anti")
-    # One file per touched partition and batch, not one per task and partition.
-    rows = rows.repartition(*partition_cols)
+    # Few files per touched partition and batch (not one per task and partition);
+    # adaptive execution splits a partition too large for one task.
+    rows = rows.hint("rebalance", *partition_cols)
     rows.write.mode("append").partitionBy(*partition_cols).parquet(store_path)
 
 

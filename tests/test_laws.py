@@ -88,3 +88,21 @@ def test_unpublished_run_stays_invisible(spark, wh1, scratch):
     first = load.published_tables(spark, scratch)
     os.makedirs(os.path.join(scratch, "runs", "99999999T000000000000-stopped"))
     assert load.published_tables(spark, scratch) == first
+
+
+def test_published_facts_prune_days_by_calendar_filter(spark, wh1, scratch):
+    import contextlib
+    import io
+
+    from gymstar.operators import attendance
+    load.load_warehouse(spark, wh1.root, scratch)
+    clean = Warehouse(spark, load.published_tables(spark, scratch), unique_facts=True)
+    assert clean.table("visits").columns == wh1.table("visits").columns
+    df = attendance.month_days_attendance(clean, 2025, 1)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    assert "dynamicpruningexpression" in out.getvalue()
+    raw_rows = {(r["day"], r["visits"]) for r in attendance.month_days_attendance(wh1, 2025, 1).collect()}
+    clean_rows = {(r["day"], r["visits"]) for r in df.collect()}
+    assert clean_rows and all(n <= dict(raw_rows)[d] for d, n in clean_rows)
