@@ -96,7 +96,7 @@ def load_tables(spark: SparkSession, raw_root: str, target_root: str, fmt: str =
                  F.col("_column").alias("column_name"),
                  F.to_json(F.struct(*SCHEMAS[table].fieldNames())).alias("row"))
          .write.mode("overwrite").parquet(f"{out}/{QUARANTINE}/{table}"))
-        loaded[table] = spark.read.parquet(table_path)
+        loaded[table] = spark.read.schema(SCHEMAS[table]).parquet(table_path)
         summaries.append(
             raw.agg(F.count(F.lit(1)).alias("rows_read"))
             .crossJoin(checked.agg(F.count(F.lit(1)).alias("_distinct"),

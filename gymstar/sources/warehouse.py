@@ -47,8 +47,11 @@ class Warehouse:
         """The table as stored: every row, copies included."""
         if name in self._tables:
             return self._tables[name]
-        df = self.spark.read.parquet(self.path(name))
-        if name in SCHEMAS and df.columns != SCHEMAS[name].fieldNames():
+        if name not in SCHEMAS:
+            return self.spark.read.parquet(self.path(name))
+        # The declared schema: no inference pass, and an empty table still reads.
+        df = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        if df.columns != SCHEMAS[name].fieldNames():
             # Partitioned tables list partition columns last; restore the declared order.
             df = df.select(*SCHEMAS[name].fieldNames())
         return df
