@@ -101,6 +101,21 @@ class Filters:
     def rooms_predicate(self, col: str = "room_label") -> Column:
         return F.col(col).isin(list(self.rooms)) if self.has_rooms else F.lit(True)
 
+    def sql_where(self, cal: str = "c", member: str = "m", room: str | None = "r") -> str:
+        """The same filters as a SQL predicate over aliased tables (for reference SQL)."""
+        def quoted(v) -> str:
+            return "'" + str(v).replace("'", "''") + "'"
+        conds = ["TRUE"]
+        if self.has_gender:
+            conds.append(f"{member}.gender = {quoted(self.gender)}")
+        if self.has_dates:
+            conds.append(f"{cal}.full_date BETWEEN DATE {quoted(self.start)} AND DATE {quoted(self.end)}")
+        if self.has_years:
+            conds.append(f"{cal}.year IN ({', '.join(str(y) for y in self.years)})")
+        if self.has_rooms and room:
+            conds.append(f"{room}.room_label IN ({', '.join(quoted(r) for r in self.rooms)})")
+        return " AND ".join(conds)
+
     # Filtered dimensions.
     def calendar(self, cal: DataFrame, dates: bool = True, years: bool = True) -> DataFrame:
         return cal.filter(self.calendar_predicate(dates=dates, years=years))

@@ -47,16 +47,20 @@ def monthly_revenue(wh: Warehouse, f: Filters = NO_FILTERS) -> DataFrame:
                .withColumn("label", year_month_label()))
 
 
-MONTHLY_REVENUE_SQL = """
+def monthly_revenue_sql(f: Filters = NO_FILTERS) -> str:
+    return f"""
 WITH p AS (SELECT DISTINCT payment_id, client_id, date_id, amount FROM payments)
 SELECT c.year, c.month, CAST(SUM(p.amount) AS DECIMAL(20,2)) AS total_amount,
        printf('%d-%02d', c.year, c.month) AS label
-FROM p JOIN calendar_days c ON c.date_id = p.date_id
-WHERE p.client_id IN (SELECT client_id FROM members)
+FROM p JOIN calendar_days c ON c.date_id = p.date_id JOIN members m ON m.client_id = p.client_id
+WHERE {f.sql_where(room=None)}
 GROUP BY c.year, c.month
 """
 
 
+MONTHLY_REVENUE_SQL = monthly_revenue_sql()
+
+
 def payment_methods(wh: Warehouse, f: Filters = NO_FILTERS) -> DataFrame:
     """Count and total per payment method exactly as stored (NULL is one group)."""
     p = counted_payments(wh, f, cal_cols=(), cols=("amount", "method"))
@@ -66,15 +70,19 @@ def payment_methods(wh: Warehouse, f: Filters = NO_FILTERS) -> DataFrame:
                     F.sum("amount_sum").cast(MONEY_SUM).alias("total_amount")))
 
 
-PAYMENT_METHODS_SQL = """
+def payment_methods_sql(f: Filters = NO_FILTERS) -> str:
+    return f"""
 WITH p AS (SELECT DISTINCT payment_id, client_id, date_id, amount, method FROM payments)
 SELECT p.method, COUNT(*) AS payments, CAST(SUM(p.amount) AS DECIMAL(20,2)) AS total_amount
-FROM p JOIN calendar_days c ON c.date_id = p.date_id
-WHERE p.client_id IN (SELECT client_id FROM members)
+FROM p JOIN calendar_days c ON c.date_id = p.date_id JOIN members m ON m.client_id = p.client_id
+WHERE {f.sql_where(room=None)}
 GROUP BY p.method
 """
 
 
+PAYMENT_METHODS_SQL = payment_methods_sql()
+
+
 def city_value(wh: Warehouse, f: Filters = NO_FILTERS) -> DataFrame:
     """Paying clients, total and mean payment per city of the client's address (city as stored)."""
     p = counted_payments(wh, f, cal_cols=())

@@ -73,15 +73,20 @@ def rollup_revenue(wh: Warehouse, f: Filters = NO_FILTERS) -> DataFrame:
                  *_flags(["year", "month"], ["g_year", "g_month"])))
 
 
-ROLLUP_REVENUE_SQL = """
+def rollup_revenue_sql(f: Filters = NO_FILTERS) -> str:
+    return f"""
 WITH p AS (SELECT DISTINCT p.payment_id, p.amount, c.year, c.month FROM payments p
-           JOIN calendar_days c ON c.date_id = p.date_id JOIN members m ON m.client_id = p.client_id)
+           JOIN calendar_days c ON c.date_id = p.date_id JOIN members m ON m.client_id = p.client_id
+           WHERE {f.sql_where(room=None)})
 SELECT year, month, CAST(SUM(amount) AS DECIMAL(20,2)) AS total_amount,
        CAST(GROUPING(year) AS INTEGER) AS g_year, CAST(GROUPING(month) AS INTEGER) AS g_month
 FROM p GROUP BY ROLLUP (year, month)
 """
 
 
+ROLLUP_REVENUE_SQL = rollup_revenue_sql()
+
+
 def cube_gender_weekday(wh: Warehouse, f: Filters = NO_FILTERS) -> DataFrame:
     """Visits by member gender and calendar weekday with all subtotals."""
     fine = _finest_visits(wh, f, ["gender", "weekday"], cal_cols=("weekday",), member_cols=("gender",))
