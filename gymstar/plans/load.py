@@ -35,7 +35,7 @@ def read_raw(spark: SparkSession, raw_root: str, table: str, fmt: str = "parquet
     A table absent from the delivery loads as empty (its children then find no
     parents and are rejected, as the foreign keys demand).
     """
-    path = os.path.join(raw_root, table if fmt == "csv" else f"{table}.parquet")
+    path = _raw_path(raw_root, table, fmt)
     if not publish.exists(spark, path):
         return spark.createDataFrame([], SCHEMAS[table])
     if fmt == "csv":
@@ -65,11 +65,22 @@ def validate_table(rows: DataFrame, table: str, parents: dict[str, DataFrame]) -
                       F.col("_fail.column").alias("_column"))
 
 
-def load_tables(spark: SparkSession, raw_root: str, target_root: str, fmt: str = "parquet") -> tuple[str, str]:
+PARTITION_MIN_BYTES = 1 << 30
+
+
+def _raw_path(raw_root: str, table: str, fmt: str) -> str:
+    return os.path.join(raw_root, table if fmt == "csv" else f"{table}.parquet")
+
+
+def load_tables(spark: SparkSession, raw_root: str, target_root: str, fmt: str = "parquet",
+                partition_facts: bool | None = None) -> tuple[str, str]:
     """Validate and write all ten tables into a new run of ``target_root``, then publish it.
 
     Returns (run_id, run folder). The run folder holds one Parquet folder per
-    table, ``_quarantine/<table>`` and ``_summary``.
+    table, ``_quarantine/<table>`` and ``_summary``. Facts are written
+    partitioned by ``date_id`` when ``partition_facts`` says so; by default when
+    the raw fact holds at least ``PARTITION_MIN_BYTES`` (below that, one folder
+    per day costs more than pruning saves).
     """
     run_id = publish.new_run_id()
     out = publish.run_path(target_root, run_id)
@@ -83,7 +94,10 @@ def load_tables(spark: SparkSession, raw_root: str, target_root: str, fmt: str =
         checked = spark.read.parquet(f"{out}/_checked/{table}")
         loaded_rows = checked.where(F.col("_rule").isNull()).select(*SCHEMAS[table].fieldNames())
         writer = loaded_rows.write.mode("overwrite")
-        if table in FACT_KEYS:
+        partition = partition_facts
+        if partition is None:
+            partition = publish.size_bytes(spark, _raw_path(raw_root, table, fmt)) >= PARTITION_MIN_BYTES
+        if table in FACT_KEYS and partition:
             # Facts by calendar key: reports filtered by date or year prune whole
             # folders at run time (dynamic partition pruning through the
             # broadcast, filtered calendar). The rebalance hint groups rows by
@@ -112,19 +126,21 @@ def load_tables(spark: SparkSession, raw_root: str, target_root: str, fmt: str =
     return run_id, out
 
 
-def load_warehouse(spark: SparkSession, raw_root: str, target_root: str, fmt: str = "parquet") -> DataFrame:
+def load_warehouse(spark: SparkSession, raw_root: str, target_root: str, fmt: str = "parquet",
+                   partition_facts: bool | None = None) -> DataFrame:
     """Load the raw tables into ``target_root``; per table rows read, loaded, copies, rejected."""
-    _, out = load_tables(spark, raw_root, target_root, fmt)
+    _, out = load_tables(spark, raw_root, target_root, fmt, partition_facts)
     return spark.read.parquet(f"{out}/{SUMMARY}")
 
 
-def replace_load(spark: SparkSession, raw_root: str, target_root: str, fmt: str = "parquet") -> DataFrame:
+def replace_load(spark: SparkSession, raw_root: str, target_root: str, fmt: str = "parquet",
+                 partition_facts: bool | None = None) -> DataFrame:
     """Replace whatever ``target_root`` published with a fresh validated load; rows written per table.
 
     The previous version stays readable until the new one is published and
     is no longer current afterwards; the result does not depend on it.
     """
-    _, out = load_tables(spark, raw_root, target_root, fmt)
+    _, out = load_tables(spark, raw_root, target_root, fmt, partition_facts)
     return spark.read.parquet(f"{out}/{SUMMARY}").select(
         "table_name", F.col("rows_loaded").alias("rows_written"))
 

@@ -47,6 +47,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """Total bytes under ``path`` (0 when absent), from filesystem metadata only."""
+    p, fs = _fs(spark, path)
+    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     p, fs = _fs(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())

@@ -95,7 +95,7 @@ def test_published_facts_prune_days_by_calendar_filter(spark, wh1, scratch):
     import io
 
     from gymstar.operators import attendance
-    load.load_warehouse(spark, wh1.root, scratch)
+    load.load_warehouse(spark, wh1.root, scratch, partition_facts=True)
     clean = Warehouse(spark, load.published_tables(spark, scratch), unique_facts=True)
     assert clean.table("visits").columns == wh1.table("visits").columns
     df = attendance.month_days_attendance(clean, 2025, 1)
