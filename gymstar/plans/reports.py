@@ -138,6 +138,13 @@ def room_load_top(spark: SparkSession, root: str) -> DataFrame:
 ROOM_LOAD_TOP_SQL = attendance.room_load_top_sql(10)
 
 
+def room_hour_occupancy(spark: SparkSession, root: str) -> DataFrame:
+    return attendance.room_hour_occupancy(_wh(spark, root), NO_FILTERS)
+
+
+ROOM_HOUR_OCCUPANCY_SQL = attendance.ROOM_HOUR_OCCUPANCY_SQL
+
+
 # Members.
 
 def client_segments(spark: SparkSession, root: str) -> DataFrame:
