@@ -64,20 +64,6 @@ def _per_client_sums(v: DataFrame) -> DataFrame:
     return v.groupBy("client_id").agg(*aggs)
 
 
-def _pearson(n, sx, sy, qx, qy, pxy):
-    """r from exact sums; NULL when n < 2 or either variance is zero."""
-    n, sx, sy, qx, qy, pxy = (F.coalesce(c.cast(BIG), F.lit(0).cast(BIG)) for c in (n, sx, sy, qx, qy, pxy))
-    cov = n * pxy - sx * sy
-    vx = n * qx - sx * sx
-    vy = n * qy - sy * sy
-    ok = (n >= 2) & (vx > 0) & (vy > 0)
-    return F.when(ok, cov.cast("double") / F.sqrt(vx.cast("double") * vy.cast("double")))
-
-
-def _diag(n, s, q):
-    return F.when(_pearson(n, s, s, q, q, q).isNotNull(), F.lit(1.0))
-
-
 def correlation_matrix(wh: Warehouse, as_of, f: Filters = NO_FILTERS) -> DataFrame:
     """4×4 Pearson matrix of age, hour, dow (Sunday 0) and duration over counted visits."""
     as_of = _as_date(as_of)
@@ -109,18 +95,35 @@ def correlation_matrix(wh: Warehouse, as_of, f: Filters = NO_FILTERS) -> DataFra
                    for k in ("n", "sx", "sy", "qx", "qy", "p")]
     sums = joined.agg(*totals)
 
-    c = F.col
-
-    def pair(x, y):
-        if x == y:
-            return _diag(c(f"n_{x}"), c(f"s_{x}"), c(f"q_{x}"))
+    # Each of the ten distinct cells once, as one SQL expression (the matrix is
+    # symmetric); the four rows then only reference those columns.
+    cells = []
+    for i, x in enumerate(VARIABLES):
+        for y in VARIABLES[i:]:
+            if x == y:
+                r = _pearson_sql(f"n_{x}", f"s_{x}", f"s_{x}", f"q_{x}", f"q_{x}", f"q_{x}")
+                r = f"CASE WHEN ({r}) IS NOT NULL THEN 1.0D END"
+            else:
+                r = _pearson_sql(*[f"{k}_{x}_{y}" for k in ("n", "sx", "sy", "qx", "qy", "p")])
+            cells.append(F.expr(r).alias(f"r_{x}_{y}"))
+    matrix = sums.select(*cells)
+
+    def cell(x, y):
         i, j = sorted((x, y), key=VARIABLES.index)
-        return _pearson(c(f"n_{i}_{j}"), c(f"sx_{i}_{j}"), c(f"sy_{i}_{j}"), c(f"qx_{i}_{j}"),
-                        c(f"qy_{i}_{j}"), c(f"p_{i}_{j}"))
+        return F.col(f"r_{i}_{j}").alias(y)
+
+    rows = F.array(*[F.struct(F.lit(x).alias("variable"), *[cell(x, y) for y in VARIABLES]) for x in VARIABLES])
+    return matrix.select(F.explode(rows).alias("r")).select("r.*")
+
 
-    rows = F.array(*[F.struct(F.lit(x).alias("variable"), *[pair(x, y).alias(y) for y in VARIABLES])
-                     for x in VARIABLES])
-    return sums.select(F.explode(rows).alias("r")).select("r.*")
+def _pearson_sql(n: str, sx: str, sy: str, qx: str, qy: str, p: str) -> str:
+    """Pearson r from exact sums, as SQL; NULL when n < 2 or either variance is zero."""
+    def big(c):
+        return f"coalesce(cast({c} AS DECIMAL(38,0)), 0BD)"
+    n, sx, sy, qx, qy, p = (big(c) for c in (n, sx, sy, qx, qy, p))
+    vx, vy = f"({n} * {qx} - {sx} * {sx})", f"({n} * {qy} - {sy} * {sy})"
+    return (f"CASE WHEN {n} >= 2 AND {vx} > 0 AND {vy} > 0 THEN "
+            f"CAST({n} * {p} - {sx} * {sy} AS DOUBLE) / sqrt(CAST({vx} AS DOUBLE) * CAST({vy} AS DOUBLE)) END")
 
 
 def correlation_matrix_sql(as_of: str) -> str:
