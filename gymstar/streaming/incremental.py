@@ -55,7 +55,7 @@ def append_new_rows(batch: DataFrame, store_path: str, key: str, partition_cols:
     spark = batch.sparkSession
     rows = batch.distinct()
     if store_exists(spark, store_path):
-        stored = spark.read.parquet(store_path).select(*partition_cols, key)
+        stored = spark.read.schema(batch.schema).parquet(store_path).select(*partition_cols, key)
         rows = rows.join(stored, [*partition_cols, key], "left_anti")
     # Few files per touched partition and batch (not one per task and partition);
     # adaptive execution splits a partition too large for one task.
@@ -75,10 +75,10 @@ def new_rows_of_batch(batch: DataFrame, store_path: str, key: str, partition_col
     if not publish.exists(spark, f"{stage_path}/_SUCCESS"):
         rows = batch.distinct()
         if store_exists(spark, store_path):
-            stored = spark.read.parquet(store_path).select(*partition_cols, key)
+            stored = spark.read.schema(batch.schema).parquet(store_path).select(*partition_cols, key)
             rows = rows.join(stored, [*partition_cols, key], "left_anti")
         rows.write.mode("overwrite").parquet(stage_path)
-    delta = spark.read.parquet(stage_path)
+    delta = spark.read.schema(batch.schema).parquet(stage_path)
     append_new_rows(delta, store_path, key, partition_cols)
     return delta
 
@@ -91,7 +91,7 @@ def version_before(spark: SparkSession, root: str, batch_id: int, schema: str) -
     older = [n for n in names if n < limit]
     if not older:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(publish.run_path(root, older[-1]))
+    return spark.read.schema(schema).parquet(publish.run_path(root, older[-1]))
 
 
 def add_counts(prev: DataFrame, inc: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -118,7 +118,7 @@ def current_version(spark: SparkSession, root: str, schema: str) -> DataFrame:
     run = publish.current_run(spark, root)
     if run is None:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(publish.run_path(root, run))
+    return spark.read.schema(schema).parquet(publish.run_path(root, run))
 
 
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:

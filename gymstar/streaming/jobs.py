@@ -133,7 +133,9 @@ def stream_ingest_visits(spark: SparkSession, source: str, members: DataFrame, r
                         ["reason"])
 
     run_available(stream, handle, f"{work_root}/_checkpoint")
-    return spark.read.parquet(fact).select(*cols)
+    if not publish.exists(spark, fact):
+        return spark.createDataFrame([], SCHEMAS["visits"])
+    return spark.read.schema(SCHEMAS["visits"]).parquet(fact).select(*cols)
 
 
 INGEST_VISITS_SQL = """
@@ -161,7 +163,7 @@ def stream_member_changes(spark: SparkSession, members: DataFrame, source: str,
         prev = current_version(spark, latest_root, LATEST_SCHEMA).select(*change_cols)
         merged = quality.latest_member_changes(prev.unionByName(batch.select(*change_cols)))
         path = publish_version(spark, merged, latest_root, batch_id)
-        latest = spark.read.parquet(path)
+        latest = spark.read.schema(LATEST_SCHEMA).parquet(path)
         kept = members.join(latest.select("client_id"), "client_id", "left_anti")
         dim = kept.select(*quality.MEMBER_COLUMNS).unionByName(
             latest.where(F.col("op") != "D").select(*quality.MEMBER_COLUMNS))

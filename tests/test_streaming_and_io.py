@@ -98,3 +98,19 @@ def test_csv_export_round_trips_awkward_values(spark, scratch):
     pay = spark.createDataFrame([(1, 1, 3001, Decimal("49.00"), "Karta")], SCHEMAS["payments"])
     export.write_csv(pay, f"{scratch}/payments")
     assert "49.00" in "".join(open(f).read() for f in glob.glob(f"{scratch}/payments/*.csv"))
+
+
+def test_streams_with_nothing_to_keep_return_empty_results(spark, small_dir, scratch):
+    visits = spark.read.parquet(f"{small_dir}/visits.parquet")
+    source = f"{scratch}/src"
+    visits.where("duration_min <= 0").write.parquet(source)  # every row fails validation
+    t = {n: spark.read.parquet(f"{small_dir}/{n}.parquet") for n in ("members", "rooms", "calendar_days")}
+    out = jobs.stream_ingest_visits(spark, source, t["members"], t["rooms"], t["calendar_days"], f"{scratch}/w1")
+    assert out.count() == 0 and out.columns == SCHEMAS["visits"].fieldNames()
+    empty = f"{scratch}/empty"
+    os.makedirs(empty)
+    hourly = jobs.stream_hourly_attendance(spark, empty, f"{scratch}/w2")
+    assert hourly.count() == 0 and hourly.columns == ["window_start", "window_end", "visits", "unique_clients"]
+    again = jobs.stream_hourly_attendance(spark, source, f"{scratch}/w3")
+    assert again.count() > 0
+    assert jobs.stream_hourly_attendance(spark, source, f"{scratch}/w3").count() == again.count()
