@@ -275,6 +275,13 @@ def trainer_performance(spark: SparkSession, root: str) -> DataFrame:
 TRAINER_PERFORMANCE_SQL = classes.TRAINER_PERFORMANCE_SQL
 
 
+def trainer_rating_trend(spark: SparkSession, root: str) -> DataFrame:
+    return classes.trainer_rating_trend(_wh(spark, root), NO_FILTERS)
+
+
+TRAINER_RATING_TREND_SQL = classes.TRAINER_RATING_TREND_SQL
+
+
 def class_popularity_top(spark: SparkSession, root: str) -> DataFrame:
     return classes.class_popularity_top(_wh(spark, root), 10)
 
