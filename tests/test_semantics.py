@@ -216,3 +216,13 @@ def test_room_hour_occupancy_counts_every_hour_a_stay_overlaps(spark):
     wh = warehouse(spark, members=[member(1)], rooms=ROOMS, visits=v)
     got = rows(att.room_hour_occupancy(wh), "hour", "avg_present", "peak_present", "peak_pct_of_capacity")
     assert got == [(9, 1.0, 1, 10.0), (10, 1.5, 2, 20.0)]
+
+
+def test_trainer_rating_trend_skips_months_without_ratings(spark):
+    trainers = [(1, "Jan", "Kowal", None, 1)]
+    s = [session(1, 1, D(2025, 1, 5), rating="4.00"), session(2, 1, D(2025, 1, 6), rating="3.00"),
+         session(3, 1, D(2025, 2, 5), rating=None), session(4, 1, D(2025, 3, 5), rating="4.50")]
+    wh = warehouse(spark, members=[member(1)], rooms=ROOMS, trainers=trainers,
+                   specialisations=[(1, "Yoga")], class_sessions=s)
+    got = rows(classes.trainer_rating_trend(wh), "month", "sessions", "avg_rating", "prev_rating", "rating_change")
+    assert got == [(1, 2, 3.5, None, None), (2, 1, None, 3.5, None), (3, 1, 4.5, 3.5, 1.0)]
