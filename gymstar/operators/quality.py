@@ -278,7 +278,7 @@ def constraint_violations_sql() -> str:
     parts = []
     for t, r in RULES.items():
         key = f"CAST({r.key} AS VARCHAR)"
-        for rule, col, cond in _sql_row_checks(r):
+        for rule, col, cond in sql_row_checks(r):
             parts.append(f"SELECT DISTINCT '{t}' AS table_name, {key} AS row_key, '{rule}' AS rule, "
                          f"'{col}' AS column_name FROM {t} WHERE {cond}")
         for fk in r.fks:
@@ -292,7 +292,8 @@ def constraint_violations_sql() -> str:
     return "\nUNION\n".join(parts)
 
 
-def _sql_row_checks(r: TableRules):
+def sql_row_checks(r: TableRules):
+    """(rule, column, SQL condition of a violation) for the row-level rules, in rule order."""
     for c in r.not_null:
         yield "not_null", c, f"{c} IS NULL"
     for c, w in r.widths.items():

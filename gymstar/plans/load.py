@@ -18,7 +18,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gymstar.operators.quality import flag_missing, row_rule_checks, shared_values
+from gymstar.operators.quality import flag_missing, row_rule_checks, shared_values, sql_row_checks
 from gymstar.plans.export import read_csv
 from gymstar.schema import FACT_KEYS, RULES, SCHEMAS, WAREHOUSE_TABLES
 from gymstar.sources import publish
@@ -147,11 +147,9 @@ def replace_load(spark: SparkSession, raw_root: str, target_root: str, fmt: str
 
 def load_summary_sql() -> str:
     """The load summary in SQL: one CTE of loaded rows per table, parents before children."""
-    from gymstar.operators.quality import _sql_row_checks
-
     ctes, selects = [], []
     for table, r in RULES.items():
-        conds = [f"NOT COALESCE({cond}, FALSE)" for _, _, cond in _sql_row_checks(r)]
+        conds = [f"NOT COALESCE({cond}, FALSE)" for _, _, cond in sql_row_checks(r)]
         conds += [f"({fk.column} IS NULL OR {fk.column} IN (SELECT {fk.parent_column} FROM l_{fk.parent}))"
                   for fk in r.fks]
         conds += [f"{c} NOT IN (SELECT {c} FROM (SELECT DISTINCT * FROM {table}) WHERE {c} IS NOT NULL "
