@@ -20,7 +20,7 @@ from gymstar.operators import (approx, attendance, classes, clients, duration_mo
                                olap, reads, running, stats)
 from gymstar.operators import quality
 from gymstar.plans import changes, export, load, refresh
-from gymstar.session import ensure_local_checkpoint_dir
+from gymstar.session import shared_folder
 from gymstar.sources import publish
 from gymstar.streaming import jobs as streams
 from gymstar.sources.warehouse import Warehouse
@@ -467,7 +467,7 @@ VISIT_FEATURES_SQL = duration_model.visit_features_sql(AS_OF.isoformat())
 def _model_dir(spark: SparkSession, root: str) -> str:
     """Where the standard model of a warehouse folder lives (under the checkpoint folder)."""
     tag = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
-    return f"{ensure_local_checkpoint_dir(spark).rstrip('/')}/duration_model/{tag}"
+    return f"{shared_folder(spark).rstrip('/')}/duration_model/{tag}"
 
 
 def _trained(spark: SparkSession, root: str):
@@ -503,7 +503,7 @@ def duration_scoring(spark: SparkSession, root: str) -> DataFrame:
 def _job_dir(spark: SparkSession, job: str, root: str, fresh: bool = True) -> str:
     """A folder for one job's output under the checkpoint folder (new per run unless ``fresh=False``)."""
     tag = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
-    base = f"{ensure_local_checkpoint_dir(spark).rstrip('/')}/{job}/{tag}"
+    base = f"{shared_folder(spark).rstrip('/')}/{job}/{tag}"
     return f"{base}/run-{publish.new_run_id()}" if fresh else base
 
 

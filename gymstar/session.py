@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import SparkSession
 
 # Settings every report assumes: UTC wall clock (timestamps are stored without a
@@ -35,29 +33,14 @@ def build_session(master: str = "local[*]", app_name: str = "gymstar",
     return spark
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
-
-    Jobs that cut lineage or keep streaming state live under it. Raises when the
-    setting is missing: on a cluster it must name storage every executor sees.
-    """
-    value = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    return value.removeprefix("file:")
-
-
-def ensure_local_checkpoint_dir(spark: SparkSession) -> str:
-    """The configured checkpoint folder; in local mode only, a fresh one if none is set.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that jobs keep results and state in, the same one in every session.
 
-    On a cluster the folder must be named by the cluster's configuration (shared
-    storage); a machine-local temporary folder would be lost with its executor.
+    It is the folder that the cluster names in ``spark.checkpoint.dir``. Where that
+    is unset, jobs use a folder in the SQL warehouse directory, which executors share too.
     """
-    current = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        return current.removeprefix("file:")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    path = tempfile.mkdtemp(prefix="gymstar-ckpt-")
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_jobs")
+    # Spark adds a folder of its own for each session below the one that was set.
+    return context.getCheckpointDir().rstrip("/").rsplit("/", 1)[0].removeprefix("file:")

@@ -10,11 +10,11 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 @pytest.fixture(scope="session")
 def spark():
-    from gymstar.session import build_session, ensure_local_checkpoint_dir
+    from gymstar.session import build_session, shared_folder
     s = build_session("local[4]", "gymstar-tests", shuffle_partitions=8,
                       extra={"spark.driver.memory": "4g"})
     s.sparkContext.setLogLevel("ERROR")
-    ensure_local_checkpoint_dir(s)
+    shared_folder(s)
     yield s
 
 
