@@ -8,6 +8,7 @@ forward-backward marginals yield the offending offsets, and their sums a documen
 
 from __future__ import annotations
 
+import heapq
 import re
 import zlib
 from collections import Counter
@@ -48,14 +49,14 @@ def telling_words(texts: list[str], toxic: np.ndarray) -> set[str]:
     """Words and word beginnings whose documents are toxic more often than chance explains for any of them.
 
     Near copies would make every word of theirs telling, so documents with the
-    same longest word count once.
+    same three longest words count once.
     """
     seen: tuple[dict, dict] = ({}, {})
     for text, label in zip(texts, toxic):
         found = set(map(core, text.split())) - {""}
         if found:
-            longest = max(found, key=lambda w: (len(w), w))
-            seen[int(label)].setdefault(longest, found.union(*map(beginnings, found)))
+            longest = heapq.nlargest(3, found, key=lambda w: (len(w), w))
+            seen[int(label)].setdefault(tuple(longest), found.union(*map(beginnings, found)))
     clean, bad = (Counter(w for found in side.values() for w in found) for side in seen)
     share = (len(seen[1]) + 1) / (len(seen[0]) + len(seen[1]) + 2)
     least = np.log(len(clean | bad) + 1) + 3
