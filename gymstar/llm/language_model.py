@@ -51,6 +51,14 @@ def token_keys(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     return keys, lengths
 
 
+def top_count(keys: np.ndarray, top_keys: np.ndarray, top_counts: np.ndarray) -> np.ndarray:
+    """Count of each key in the sorted table of frequent words (0: not there)."""
+    if not len(top_keys):
+        return np.zeros(len(keys), np.int64)
+    at = np.minimum(np.searchsorted(top_keys, keys), len(top_keys) - 1)
+    return np.where(top_keys[at] == keys, top_counts[at], 0)
+
+
 def history(keys: np.ndarray) -> np.ndarray:
     """The token before each token; an end stands before a text's first word."""
     return np.concatenate([[np.uint64(END)], keys[:-1]]) if len(keys) else keys
@@ -77,11 +85,10 @@ def ngram_counts(docs: DataFrame) -> DataFrame:
     return partial.groupBy("pair", "key").agg(F.sum("n").alias("n"))
 
 
-def _positions(keys: np.ndarray, level: np.ndarray | int) -> np.ndarray:
-    """Bit positions within the key's segment, a row of ``PROBES`` per key."""
-    h = mixed(keys + np.uint64(0x2545F4914F6CDD1D) * np.asarray(level).astype(np.uint64))
-    step = (h >> np.uint64(32)) | np.uint64(1)
-    return ((h[:, None] + step[:, None] * np.arange(PROBES, dtype=np.uint64)) & np.uint64(SEGMENT_BITS - 1)).astype(np.int64)
+def _steps(keys: np.ndarray, level: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """First bit position of each key and level, and the distance to the next ones (before cutting to the segment)."""
+    first = mixed(keys + np.uint64(0x2545F4914F6CDD1D) * np.asarray(level).astype(np.uint64))
+    return first, (first >> np.uint64(32)) | np.uint64(1)
 
 
 def build_filter(counts: DataFrame) -> np.ndarray:
@@ -112,14 +119,16 @@ def build_filter(counts: DataFrame) -> np.ndarray:
                 cuts = np.flatnonzero(np.diff(spread[order])) + 1
                 for rows in np.split(order, cuts) if len(order) else []:
                     bits = segments.setdefault(int(spread[rows[0]]), np.zeros(SEGMENT_BITS, bool))
-                    bits[_positions(keys[rows], level[rows]).ravel()] = True
+                    first, step = _steps(keys[rows], level[rows])
+                    for probe in range(PROBES):
+                        bits[(first + step * np.uint64(probe)) & np.uint64(SEGMENT_BITS - 1)] = True
         yield pa.RecordBatch.from_arrays([pa.array(list(segments), pa.int32()),
                                           pa.array([np.packbits(b).tobytes() for b in segments.values()], pa.binary())],
                                          ["segment", "bits"])
 
     kept = levelled.where(F.when(F.col("pair"), F.col("level") >= least[True]).otherwise(F.col("level") >= least[False]))
     rows = (kept.select(F.shiftrightunsigned("key", 56).cast("int").alias("segment"), "key", "level")
-            .repartition(SEGMENTS // 4, "segment").mapInArrow(run, "segment int, bits binary").collect())
+            .repartition(SEGMENTS // 4, "segment").mapInArrow(run, "segment int, bits binary").toLocalIterator())
     table = np.zeros((SEGMENTS, SEGMENT_BITS // 8), np.uint8)
     for r in rows:
         table[r["segment"]] = np.frombuffer(r["bits"], np.uint8)
@@ -139,33 +148,31 @@ class LanguageModel:
         level = 0
         while len(at):
             level += 1
-            here = keys[at]
-            base = (here >> np.uint64(56)).astype(np.int64) * SEGMENT_BITS
-            positions = _positions(here, level)
+            first, step = _steps(keys[at], level)
+            base = (keys[at] >> np.uint64(56)) * np.uint64(SEGMENT_BITS)
             for probe in range(PROBES):
-                bit = base + positions[:, probe]
-                there = (flat[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1
-                at, base, positions = at[there], base[there], positions[there]
+                bit = base + ((first + step * np.uint64(probe)) & np.uint64(SEGMENT_BITS - 1))
+                there = (flat[bit >> np.uint64(3)] << (bit & np.uint64(7)).astype(np.uint8)) & 128 > 0
+                at, base, first, step = at[there], base[there], first[there], step[there]
             found[at] = level
         return found
 
-    def log_probabilities(self, keys: np.ndarray) -> np.ndarray:
-        """log10 P(token | token before) for texts one after another.
+    def log_probabilities(self, keys: np.ndarray, distinct: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """log10 P(token | token before) for texts one after another, where keys = distinct[at].
 
         A pair is looked up only if both of its words occurred twice or more, and
         counts no more often than they do.
         """
         low = np.concatenate([[0], LEVELS]).astype(float)
         high = np.concatenate([[0], LEVELS[1:] - 1, LEVELS[-1:]]).astype(float)
-        distinct, at = np.unique(keys, return_inverse=True)
         level = self.levels(distinct)[at]
         count = (low[level] + high[level]) / 2
         before = np.concatenate([[self.levels(np.array([END], np.uint64))[0]], level[:-1]])
         share = (count + 0.5) / (self.tokens + 0.5 * (self.distinct + 1))
         both = np.flatnonzero((level > 1) & (before > 1))
-        pairs, pair_at = np.unique(pair_keys(history(keys)[both], keys[both]), return_inverse=True)
+        pairs = pair_keys(history(keys)[both], keys[both])
         together = np.zeros(len(keys))
-        together[both] = np.minimum(low[np.minimum(self.levels(pairs)[pair_at], level[both])], low[before[both]])
+        together[both] = np.minimum(low[np.minimum(self.levels(pairs), level[both])], low[before[both]])
         return np.log10((1 - PAIR_WEIGHT) * share + PAIR_WEIGHT * together / np.maximum(high[before], 1))
 
 
@@ -202,14 +209,15 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
                             continue
                         keys, lengths = token_keys(part.column(1).cast(pa.binary()).to_pylist())
                         starts = np.cumsum(lengths) - lengths
-                        at = np.minimum(np.searchsorted(top_keys, keys), max(0, len(top_keys) - 1))
-                        known = top_keys[at] == keys if len(top_keys) else np.zeros(len(keys), bool)
-                        base = np.where(known, np.log10((top_counts[at] if len(top_keys) else 0) + 0.5), 0.0)
+                        distinct, at = np.unique(keys, return_inverse=True)
+                        counted = top_count(distinct, top_keys, top_counts)
+                        known = (counted > 0)[at]
+                        base = np.where(counted > 0, np.log10(counted + 0.5), 0.0)[at]
                         rare = np.add.reduceat((~known).astype(np.int64), starts)
                         offsets = np.concatenate([[0], np.cumsum(rare)]).astype(np.int32)
                         yield pa.RecordBatch.from_arrays(
                             [part.column(0), pa.array(lengths), pa.array(lengths - rare), pa.array(np.add.reduceat(base, starts)),
-                             pa.array(np.add.reduceat(model.log_probabilities(keys), starts)),
+                             pa.array(np.add.reduceat(model.log_probabilities(keys, distinct, at), starts)),
                              pa.ListArray.from_arrays(offsets, pa.array(keys[~known].view(np.int64)))],
                             ["doc_id", "n_tokens", "n_top", "top_score", "score", "rare"])
 
