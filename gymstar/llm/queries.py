@@ -17,7 +17,7 @@ from gymstar.llm.common import labelled_sample, read_table
 # Most labelled documents that a model learns from.
 TRUSTED_DOCUMENTS = 20_000
 QUALITY_DOCUMENTS = 20_000
-TOXICITY_DOCUMENTS = 8_000
+TOXICITY_DOCUMENTS = 3_000
 
 
 def piece_model() -> str:

@@ -51,15 +51,16 @@ def telling_words(texts: list[str], toxic: np.ndarray) -> set[str]:
     Near copies would make every word of theirs telling, so documents with the
     same three longest words count once.
     """
-    seen: tuple[dict, dict] = ({}, {})
+    seen, counts = (set(), set()), (Counter(), Counter())
     for text, label in zip(texts, toxic):
         found = set(map(core, text.split())) - {""}
-        if found:
-            longest = heapq.nlargest(3, found, key=lambda w: (len(w), w))
-            seen[int(label)].setdefault(tuple(longest), found.union(*map(beginnings, found)))
-    clean, bad = (Counter(w for found in side.values() for w in found) for side in seen)
+        longest = tuple(heapq.nlargest(3, found, key=lambda w: (len(w), w)))
+        if found and longest not in seen[int(label)]:
+            seen[int(label)].add(longest)
+            counts[int(label)].update(found.union(*map(beginnings, found)))
+    clean, bad = counts
     share = (len(seen[1]) + 1) / (len(seen[0]) + len(seen[1]) + 2)
-    least = np.log(len(clean | bad) + 1) + 3
+    least = np.log(len(clean.keys() | bad.keys()) + 1) + 3
 
     def surprise(t: int, c: int) -> float:
         n = t + c
