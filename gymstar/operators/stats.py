@@ -52,15 +52,15 @@ def _per_client_sums(v: DataFrame) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("n")]
     for x in VISIT_VARS:
         aggs += [F.count(x).alias(f"n_{x}"), F.sum(x).alias(f"s_{x}"),
-                 F.sum(_long(F.col(x) * F.col(x))).alias(f"q_{x}")]
+                 F.sum(_long(F.col(x)) * _long(F.col(x))).alias(f"q_{x}")]
     for x, y in combinations(VISIT_VARS, 2):
         both = _both(x, y)
         aggs += [F.count(F.when(both, F.lit(1))).alias(f"n_{x}_{y}"),
                  F.sum(F.when(both, F.col(x))).alias(f"sx_{x}_{y}"),
                  F.sum(F.when(both, F.col(y))).alias(f"sy_{x}_{y}"),
-                 F.sum(F.when(both, _long(F.col(x) * F.col(x)))).alias(f"qx_{x}_{y}"),
-                 F.sum(F.when(both, _long(F.col(y) * F.col(y)))).alias(f"qy_{x}_{y}"),
-                 F.sum(F.when(both, _long(F.col(x) * F.col(y)))).alias(f"p_{x}_{y}")]
+                 F.sum(F.when(both, _long(F.col(x)) * _long(F.col(x)))).alias(f"qx_{x}_{y}"),
+                 F.sum(F.when(both, _long(F.col(y)) * _long(F.col(y)))).alias(f"qy_{x}_{y}"),
+                 F.sum(F.when(both, _long(F.col(x)) * _long(F.col(y)))).alias(f"p_{x}_{y}")]
     return v.groupBy("client_id").agg(*aggs)
 
 

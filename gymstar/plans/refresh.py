@@ -81,16 +81,26 @@ def service_reports(wh: Warehouse, as_of: dt.date, day: dt.date) -> dict[str, Ca
 
 
 def write_results(spark: SparkSession, results: dict[str, Callable[[], DataFrame]], out_root: str,
-                  csv_copies=()) -> DataFrame:
-    """Write each missing result to ``<out_root>/<name>``; return (name, row_count) read back."""
+                  version: str, csv_copies=()) -> DataFrame:
+    """Write each missing result to ``<out_root>/<name>``; return (name, row_count) read back.
+
+    ``version`` names the parameters and the state of the input. A note beside each result
+    keeps it, so a rerun rewrites what is missing and what other parameters or data gave.
+    """
     out_root = out_root.rstrip("/")
     counts = []
+
+    def keep(path: str, note: str, write: Callable[[], None]) -> None:
+        if publish.read_note(spark, note) != version or not publish.exists(spark, f"{path}/_SUCCESS"):
+            publish.write_note(spark, note, "")
+            write()
+            publish.write_note(spark, note, version)
+
     for name, build in results.items():
-        path = f"{out_root}/{name}"
-        if not publish.exists(spark, f"{path}/_SUCCESS"):
-            build().write.mode("overwrite").parquet(path)
-        if name in csv_copies and not publish.exists(spark, f"{out_root}/_csv/{name}/_SUCCESS"):
-            write_csv(spark.read.parquet(path), f"{out_root}/_csv/{name}")
+        path, copy = f"{out_root}/{name}", f"{out_root}/_csv/{name}"
+        keep(path, f"{out_root}/_versions/{name}", lambda: build().write.mode("overwrite").parquet(path))
+        if name in csv_copies:
+            keep(copy, f"{out_root}/_versions/{name}-csv", lambda: write_csv(spark.read.parquet(path), copy))
         counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(name).alias("name"), "row_count"))
     out = counts[0]
@@ -102,13 +112,15 @@ def write_results(spark: SparkSession, results: dict[str, Callable[[], DataFrame
 def dashboard_refresh(wh: Warehouse, out_root: str, as_of: dt.date,
                       f: Filters = NO_FILTERS) -> DataFrame:
     """Every dashboard result for one filter set, one folder each (CSV copies of the downloads)."""
-    wh = wh.with_unique_facts(f"{out_root.rstrip('/')}/_facts")
-    out = write_results(wh.spark, dashboard_results(wh, f, as_of), out_root, DOWNLOADS)
+    data = publish.input_version(wh.spark, wh.root)
+    wh = wh.with_unique_facts(f"{out_root.rstrip('/')}/_facts/{data}")
+    out = write_results(wh.spark, dashboard_results(wh, f, as_of), out_root, f"{data} {as_of} {f}", DOWNLOADS)
     return out.withColumnRenamed("name", "result_name")
 
 
 def rest_reports_refresh(wh: Warehouse, out_root: str, as_of: dt.date, day: dt.date) -> DataFrame:
     """Every analytics-service report for one as-of date and day, one folder each."""
-    wh = wh.with_unique_facts(f"{out_root.rstrip('/')}/_facts")
-    out = write_results(wh.spark, service_reports(wh, as_of, day), out_root)
+    data = publish.input_version(wh.spark, wh.root)
+    wh = wh.with_unique_facts(f"{out_root.rstrip('/')}/_facts/{data}")
+    out = write_results(wh.spark, service_reports(wh, as_of, day), out_root, f"{data} {as_of} {day}")
     return out.withColumnRenamed("name", "report_name")

@@ -465,8 +465,8 @@ VISIT_FEATURES_SQL = duration_model.visit_features_sql(AS_OF.isoformat())
 
 
 def _model_dir(spark: SparkSession, root: str) -> str:
-    """Where the standard model of a warehouse folder lives (under the checkpoint folder)."""
-    tag = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
+    """Where the standard model of a warehouse folder's present data lives (under the shared folder)."""
+    tag = publish.input_version(spark, root)
     return f"{shared_folder(spark).rstrip('/')}/duration_model/{tag}"
 
 
@@ -492,8 +492,8 @@ def duration_scoring(spark: SparkSession, root: str) -> DataFrame:
     """Score the feature table, write the scores as a table and return it."""
     model, _ = _trained(spark, root)
     scores = duration_model.score_visits(model, visit_features(spark, root))
-    path = os.path.join(_model_dir(spark, root), "scores")
-    scores.write.mode("overwrite").parquet(path)
+    path = f"{_model_dir(spark, root)}/scores-{publish.new_run_id()}"
+    scores.write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -13,6 +13,7 @@ filesystem Spark can write works.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,10 +48,41 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def size_bytes(spark: SparkSession, path: str) -> int:
-    """Total bytes under ``path`` (0 when absent), from filesystem metadata only."""
+def input_version(spark: SparkSession, root: str | None) -> str:
+    """A short name for the present state of all files under ``root``; it changes when any of them does.
+
+    Without a folder, as for tables made in memory, every call gives a new name.
+    """
+    if not root:
+        return uuid.uuid4().hex[:12]
+    p, fs = _fs(spark, root)
+    state, folders = [], [p]
+    while folders:
+        for s in fs.listStatus(folders.pop()):
+            if s.isDirectory():
+                folders.append(s.getPath())
+            else:
+                state.append(f"{s.getPath()} {s.getLen()} {s.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(state)).encode()).hexdigest()[:12]
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Replace the small text file at ``path``."""
     p, fs = _fs(spark, path)
-    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
+    out = fs.create(p, True)
+    out.write(bytearray(text, "utf-8"))
+    out.close()
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

@@ -210,10 +210,11 @@ def test_validated_visits_first_failing_reason(spark):
 def test_room_hour_occupancy_counts_every_hour_a_stay_overlaps(spark):
     from gymstar.operators import attendance as att
     v = [visit(1, 1, D(2025, 1, 6), room=1, minutes=90, at=TS(2025, 1, 6, 9, 30)),   # 9:30-11:00
+         visit(5, 2, D(2025, 1, 6), room=1, minutes=10, at=TS(2025, 1, 6, 10, 0)),   # another member
          visit(2, 1, D(2025, 1, 6), room=1, minutes=30, at=TS(2025, 1, 6, 10, 15)),  # 10:15-10:45
          visit(3, 1, D(2025, 1, 7), room=1, minutes=60, at=TS(2025, 1, 7, 10, 0)),   # 10:00-11:00
          visit(4, 1, D(2025, 1, 7), room=1, minutes=0, at=TS(2025, 1, 7, 10, 0))]
-    wh = warehouse(spark, members=[member(1)], rooms=ROOMS, visits=v)
+    wh = warehouse(spark, members=[member(1), member(2)], rooms=ROOMS, visits=v)
     got = rows(att.room_hour_occupancy(wh), "hour", "avg_present", "peak_present", "peak_pct_of_capacity")
     assert got == [(9, 1.0, 1, 10.0), (10, 1.5, 2, 20.0)]
 
