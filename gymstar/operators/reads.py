@@ -37,6 +37,42 @@ def page_table(wh: Warehouse, table: str, skip: int = 0, limit: int = 100, **equ
     return df.distinct().orderBy(RULES[table].key).offset(skip).limit(limit)
 
 
+def _with_address(page: DataFrame, wh: Warehouse) -> DataFrame:
+    """A page's rows with their address as a nested record, null where there is none."""
+    a = wh.table("addresses")
+    return page.join(a.select("address_id", F.struct(*a.columns).alias("address")), "address_id", "left")
+
+
+def page_members(wh: Warehouse, skip: int = 0, limit: int = 100) -> DataFrame:
+    """One page of members in key order, each with its address."""
+    page = page_table(wh, "members", skip, limit)
+    return _with_address(page, wh).select(*page.columns, "address").orderBy("client_id")
+
+
+PAGE_MEMBERS_SQL = """
+SELECT m.*, CASE WHEN a.address_id IS NOT NULL THEN a END AS address
+FROM (SELECT * FROM members ORDER BY client_id LIMIT 100) m LEFT JOIN addresses a ON a.address_id = m.address_id
+"""
+
+
+def page_trainers(wh: Warehouse, skip: int = 0, limit: int = 100) -> DataFrame:
+    """One page of trainers in key order, each with address and specialisation."""
+    page = page_table(wh, "trainers", skip, limit)
+    names = wh.table("specialisations").select(F.col("spec_id").alias("specialisation_id"),
+                                               F.col("name").alias("specialisation"))
+    return (_with_address(page, wh).join(F.broadcast(names), "specialisation_id", "left")
+            .select(*page.columns, "address", "specialisation").orderBy("trainer_id"))
+
+
+PAGE_TRAINERS_SQL = """
+SELECT t.*, CASE WHEN a.address_id IS NOT NULL THEN a END AS address, s.name AS specialisation
+FROM (SELECT * FROM trainers ORDER BY trainer_id LIMIT 100) t LEFT JOIN addresses a ON a.address_id = t.address_id
+LEFT JOIN specialisations s ON s.spec_id = t.specialisation_id
+"""
+PAGE_CLASS_TYPES_SQL = "SELECT * FROM class_types ORDER BY class_id LIMIT 100"
+PAGE_ROOMS_SQL = "SELECT * FROM rooms ORDER BY room_id LIMIT 100"
+
+
 def address_picklist(wh: Warehouse, size: int = 10) -> DataFrame:
     """The first ``size`` addresses in key order, with a one-line label (for entry forms)."""
     a = wh.table("addresses")

@@ -448,6 +448,41 @@ def approx_distinct_visitors_by_room(spark: SparkSession, root: str) -> DataFram
     return approx.approx_distinct_visitors_by_room(_wh(spark, root))
 
 
+def top_trainers(spark: SparkSession, root: str) -> DataFrame:
+    return classes.top_trainers(_wh(spark, root))
+
+
+TOP_TRAINERS_SQL = classes.TOP_TRAINERS_SQL
+
+
+def page_members(spark: SparkSession, root: str) -> DataFrame:
+    return reads.page_members(_wh(spark, root))
+
+
+PAGE_MEMBERS_SQL = reads.PAGE_MEMBERS_SQL
+
+
+def page_trainers(spark: SparkSession, root: str) -> DataFrame:
+    return reads.page_trainers(_wh(spark, root))
+
+
+PAGE_TRAINERS_SQL = reads.PAGE_TRAINERS_SQL
+
+
+def page_class_types(spark: SparkSession, root: str) -> DataFrame:
+    return reads.page_table(_wh(spark, root), "class_types")
+
+
+PAGE_CLASS_TYPES_SQL = reads.PAGE_CLASS_TYPES_SQL
+
+
+def page_rooms(spark: SparkSession, root: str) -> DataFrame:
+    return reads.page_table(_wh(spark, root), "rooms")
+
+
+PAGE_ROOMS_SQL = reads.PAGE_ROOMS_SQL
+
+
 # Running counts and the visit-duration model.
 
 def visit_running_count(spark: SparkSession, root: str) -> DataFrame:

@@ -62,3 +62,17 @@ def test_merge_publishes_a_new_version_and_keeps_the_old(spark, small, scratch):
     v2 = changes.insert_if_absent(spark, v1, visits, "visit_id", scratch, "visits")
     assert publish.current_path(spark, scratch) != old
     assert spark.read.parquet(f"{old}/visits.parquet").count() == v2.count() == v1.count()
+
+
+def test_results_follow_parameters_and_data(spark, scratch):
+    from gymstar.plans.refresh import write_results
+    runs = []
+
+    def result(value):
+        def build():
+            runs.append(value)
+            return spark.range(value)
+        return {"r": build}
+    counts = [write_results(spark, result(n), scratch, v).first()["row_count"]
+              for n, v in ((1, "K"), (2, "M"), (2, "M"), (1, "K"))]
+    assert counts == [1, 2, 2, 1] and runs == [1, 2, 1]
