@@ -5,10 +5,12 @@ sets and ranges, foreign keys and unique columns. Values are compared exactly
 (no trimming, case folding or Unicode normalisation); NULL passes CHECK and
 foreign-key rules, as in SQL.
 
-Foreign keys are checked in two steps: the child's distinct key values are
-anti-joined to the parent's keys (an aggregate that combines map-side, so a
-key held by a third of the rows costs nothing extra), and only then are the
-offending rows picked out with a semi join against the few missing values.
+Every rule of a table is decided in one pass over it. Parents of fixed size are
+broadcast for that. For members and addresses, the keys they lack are found
+first from the distinct keys in use, and so are the keys that differing rows
+share. These lists are written to a folder of the caller's, so that Spark knows
+their size: it broadcasts short ones, and the table is not shuffled by a key
+that one member may hold a large share of.
 Latest-change-wins logic uses ``max(struct(changed_at, change_id, ...))``, a
 plain combinable aggregate rather than a window, for the same reason.
 """
@@ -20,9 +22,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gymstar.schema import RULES, SCHEMAS, TableRules
+from gymstar.schema import FIXED_DIMENSIONS, RULES, SCHEMAS, ForeignKey, TableRules
+from gymstar.sources.publish import write_part
 from gymstar.sources.warehouse import Warehouse
 
+
 def _check_violation(col: str, kind: str, arg) -> Column:
     c = F.col(col)
     if kind == "in":
@@ -52,63 +56,79 @@ def missing_keys(child: DataFrame, fk: str, parent_keys: DataFrame, parent_key:
     return values.join(parents, fk, "left_anti")
 
 
-def flag_missing(child: DataFrame, fk: str, parent_keys: DataFrame, parent_key: str,
-                 flag: str) -> DataFrame:
-    """Add boolean ``flag``: the row's ``fk`` is set and absent from the parent."""
-    missing = missing_keys(child, fk, parent_keys, parent_key).withColumn(flag, F.lit(True))
-    return (child.join(missing, fk, "left")
-                 .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
+def flag_unknown(rows: DataFrame, fk: ForeignKey, parent: DataFrame, flag: str, folder: str) -> DataFrame:
+    """Add boolean ``flag``: the row's foreign key is set and no row of ``parent`` has it."""
+    if fk.parent in FIXED_DIMENSIONS:
+        known = parent.select(F.col(fk.parent_column).alias("_key")).distinct()
+        joined = rows.join(F.broadcast(known), F.col(fk.column) == F.col("_key"), "left")
+        return joined.withColumn(flag, F.col(fk.column).isNotNull() & F.col("_key").isNull()).drop("_key")
+    missing = write_part(missing_keys(rows, fk.column, parent, fk.parent_column), folder)
+    return flag_listed(rows, fk.column, missing, flag)
+
+
+def flag_listed(rows: DataFrame, col: str, values: DataFrame, flag: str) -> DataFrame:
+    """Add boolean ``flag``: the row's ``col`` is among the distinct ``values``."""
+    return (rows.join(values.select(F.col(col).alias("_key")), F.col(col) == F.col("_key"), "left")
+                .withColumn(flag, F.col("_key").isNotNull()).drop("_key"))
 
 
 def shared_values(rows: DataFrame, col: str) -> DataFrame:
-    """Values of ``col`` held by more than one distinct row (``rows`` already distinct)."""
-    return (rows.where(F.col(col).isNotNull()).groupBy(col)
-                .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(col))
+    """Values of ``col`` that differing rows share; exact copies of a row do not count.
 
+    Rows are compared by a 64-bit hash of their values and of which of them are null.
+    """
+    content = F.xxhash64(*rows.columns, *[F.col(c).isNull() for c in rows.columns])
+    return (rows.select(col, content.alias("_content")).where(F.col(col).isNotNull()).groupBy(col)
+                .agg(F.min("_content").alias("_low"), F.max("_content").alias("_high"))
+                .where("_low != _high").select(col))
 
-# Violation report over raw tables.
 
-def table_violations(wh: Warehouse, table: str) -> DataFrame:
-    """(table_name, row_key, rule, column_name) rows for one raw table."""
+def flag_rules(rows: DataFrame, table: str, parents: dict[str, DataFrame],
+               folder: str) -> tuple[DataFrame, list[tuple[str, str, Column]]]:
+    """``rows`` with helper columns, and (rule, column, violated) for every rule of ``table`` in order."""
     rules = RULES[table]
-    raw = wh.table(table)
-    key = F.col(rules.key).cast("string")
     checks = row_rule_checks(rules)
-    found = F.filter(F.array(*[F.when(bad, F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name")))
-                               for rule, col, bad in checks]), lambda x: x.isNotNull())
-    per_row = (raw.select(key.alias("row_key"), F.explode(found).alias("v"))
-                  .select(F.lit(table).alias("table_name"), "row_key", "v.rule", "v.column_name"))
-    parts = [per_row]
+    flagged = rows
     for fk in rules.fks:
-        child = raw.select(rules.key, fk.column)
-        missing = missing_keys(child, fk.column, wh.table(fk.parent), fk.parent_column)
-        parts.append(child.join(missing, fk.column, "left_semi").select(
-            F.lit(table).alias("table_name"), key.alias("row_key"), F.lit("fk").alias("rule"),
-            F.lit(fk.column).alias("column_name")))
-    distinct_rows = raw.distinct()
+        flag = f"_unknown_{fk.column}"
+        flagged = flag_unknown(flagged, fk, parents[fk.parent], flag, folder)
+        checks.append(("fk", fk.column, F.col(flag)))
     for col in (rules.key, *rules.unique):
-        shared = shared_values(distinct_rows, col)
-        parts.append(distinct_rows.select(rules.key, col).join(shared, col, "left_semi").select(
-            F.lit(table).alias("table_name"), key.alias("row_key"), F.lit("unique").alias("rule"),
-            F.lit(col).alias("column_name")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
-
-
-def constraint_violations(wh: Warehouse, tables: Sequence[str] = tuple(RULES)) -> DataFrame:
-    """Every violation in the raw tables, one row per (table, key, rule, column)."""
+        flag = f"_shared_{col}"
+        shared = shared_values(rows, col)
+        shared = F.broadcast(shared) if table in FIXED_DIMENSIONS else write_part(shared, folder)
+        flagged = flag_listed(flagged, col, shared, flag)
+        checks.append(("unique", col, F.col(flag)))
+    return flagged, checks
+
+
+# Violation report over raw tables.
+
+def table_violations(wh: Warehouse, table: str, folder: str) -> DataFrame:
+    """(table_name, row_key, rule, column_name) rows for one raw table."""
+    rules = RULES[table]
+    rows, checks = flag_rules(wh.table(table), table, {fk.parent: wh.table(fk.parent) for fk in rules.fks}, folder)
+    found = F.array_compact(F.array(*[F.when(bad, F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name")))
+                                      for rule, col, bad in checks]))
+    return (rows.select(F.col(rules.key).cast("string").alias("row_key"), F.explode(found).alias("v"))
+                .select(F.lit(table).alias("table_name"), "row_key", "v.rule", "v.column_name").distinct())
+
+
+def constraint_violations(wh: Warehouse, folder: str, tables: Sequence[str] = tuple(RULES)) -> DataFrame:
+    """Every violation in the raw tables, one row per (table, key, rule, column).
+
+    ``folder`` takes the lists of unknown and shared keys, which the result reads.
+    """
     out = None
     for t in tables:
-        part = table_violations(wh, t)
+        part = table_violations(wh, t, folder)
         out = part if out is None else out.unionByName(part)
     return out
 
 
-def data_quality_report(wh: Warehouse, tables: Sequence[str] = tuple(RULES)) -> DataFrame:
+def data_quality_report(wh: Warehouse, folder: str, tables: Sequence[str] = tuple(RULES)) -> DataFrame:
     """Offending keys per (table, rule, column) next to the table's size."""
-    violations = constraint_violations(wh, tables)
+    violations = constraint_violations(wh, folder, tables)
     per_rule = (violations.groupBy("table_name", "rule", "column_name")
                 .agg(F.countDistinct("row_key").alias("offending_keys")))
     sizes = None
@@ -144,12 +164,12 @@ VISIT_REASONS = ("missing_value", "bad_duration", "unknown_client", "unknown_roo
 
 
 def validate_visits(batch: DataFrame, members: DataFrame, rooms: DataFrame,
-                    calendar: DataFrame) -> DataFrame:
+                    calendar: DataFrame, folder: str) -> DataFrame:
     """Each distinct visit of ``batch`` with ``accepted`` and the first failing ``reason``."""
     b = batch.distinct()
-    b = flag_missing(b, "client_id", members, "client_id", "_no_client")
-    b = flag_missing(b, "room_id", F.broadcast(rooms), "room_id", "_no_room")
-    b = flag_missing(b, "date_id", F.broadcast(calendar), "date_id", "_no_date")
+    parents = {"members": (members, "_no_client"), "rooms": (rooms, "_no_room"), "calendar_days": (calendar, "_no_date")}
+    for fk in RULES["visits"].fks:
+        b = flag_unknown(b, fk, *parents[fk.parent], folder)
     missing = F.lit(False)
     for c in ("client_id", "date_id", "room_id", "duration_min", "entered_at"):
         missing = missing | F.col(c).isNull()
@@ -174,9 +194,9 @@ SELECT visit_id, reason IS NULL AS accepted, reason FROM (
 """
 
 
-def validate_members(batch: DataFrame, addresses: DataFrame) -> DataFrame:
+def validate_members(batch: DataFrame, addresses: DataFrame, folder: str) -> DataFrame:
     """Each member row with ``accepted`` and the first failing ``reason``."""
-    b = flag_missing(batch.distinct(), "address_id", addresses, "address_id", "_no_address")
+    b = flag_unknown(batch.distinct(), RULES["members"].fks[0], addresses, "_no_address", folder)
     missing = F.lit(False)
     for c in ("first_name", "last_name", "gender", "birth_date"):
         missing = missing | F.col(c).isNull()

@@ -1,7 +1,7 @@
 """Write-back jobs: validated appends with quarantine, insert-if-absent merges,
 the specialisation upsert and member change sets.
 
-Appends add files to an existing table folder. Merges and dimension changes
+Appends add files to an existing table folder, for rows it does not hold yet. Merges and dimension changes
 never overwrite a table that is being read: they write a new version of the
 target and publish it (see :mod:`gymstar.sources.publish`), so the previous
 version stays readable until the new one is complete.
@@ -13,35 +13,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gymstar.operators import quality
-from gymstar.schema import SCHEMAS
+from gymstar.schema import RULES, SCHEMAS
 from gymstar.sources import publish
 
 
-def _verdicts(df: DataFrame, work_dir: str) -> DataFrame:
-    """Materialise the verdicts once: appends, quarantine and the result all read them."""
-    df.write.mode("overwrite").parquet(f"{work_dir}/_verdicts")
-    return df.sparkSession.read.parquet(f"{work_dir}/_verdicts")
+def append_absent(rows: DataFrame, path: str, key: str) -> None:
+    """Append the rows that the table at ``path`` does not hold yet, so a repeated append adds nothing.
+
+    Only stored rows with a key of ``rows`` are compared; Spark finds them
+    without a shuffle of the table where the keys are few.
+    """
+    spark = rows.sparkSession
+    if publish.exists(spark, path):
+        keys = rows.select(F.col(key).alias("_key")).distinct()
+        stored = (spark.read.schema(rows.schema).parquet(path)
+                  .join(keys, F.col(key).eqNullSafe(F.col("_key")), "left_semi"))
+        stored = stored.select(*[F.col(c).alias(f"_{c}") for c in rows.columns])
+        rows = rows.join(stored, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in rows.columns], "left_anti")
+    rows.write.mode("append").parquet(path)
+
+
+def _append_checked(checked: DataFrame, table: str, table_path: str, quarantine_path: str) -> DataFrame:
+    cols, key = SCHEMAS[table].fieldNames(), RULES[table].key
+    append_absent(checked.where("accepted").select(*cols), table_path, key)
+    append_absent(checked.where("NOT accepted").select(*cols, "reason"), quarantine_path, key)
+    return checked.select(key, "accepted", "reason")
 
 
 def append_visits_validated(batch: DataFrame, members: DataFrame, rooms: DataFrame,
                             calendar: DataFrame, fact_path: str, quarantine_path: str,
                             work_dir: str) -> DataFrame:
-    """Append the accepted visits of ``batch`` to the fact, quarantine the rest; return verdicts."""
-    checked = _verdicts(quality.validate_visits(batch, members, rooms, calendar), work_dir)
-    cols = SCHEMAS["visits"].fieldNames()
-    checked.where("accepted").select(*cols).write.mode("append").parquet(fact_path)
-    checked.where("NOT accepted").select(*cols, "reason").write.mode("append").parquet(quarantine_path)
-    return checked.select("visit_id", "accepted", "reason")
+    """Append the accepted visits of ``batch`` to the fact, quarantine the rest; return verdicts.
+
+    Rows that are stored already are not added again, so a batch can be repeated
+    after a stop. ``work_dir`` keeps the verdicts, which the result reads.
+    """
+    checked = publish.write_part(quality.validate_visits(batch, members, rooms, calendar, f"{work_dir}/_keys"),
+                                 f"{work_dir}/_verdicts")
+    return _append_checked(checked, "visits", fact_path, quarantine_path)
 
 
 def append_members_validated(batch: DataFrame, addresses: DataFrame, dim_path: str,
                              quarantine_path: str, work_dir: str) -> DataFrame:
-    """Append the accepted member rows to the dimension, quarantine the rest; return verdicts."""
-    checked = _verdicts(quality.validate_members(batch, addresses), work_dir)
-    cols = SCHEMAS["members"].fieldNames()
-    checked.where("accepted").select(*cols).write.mode("append").parquet(dim_path)
-    checked.where("NOT accepted").select(*cols, "reason").write.mode("append").parquet(quarantine_path)
-    return checked.select("client_id", "accepted", "reason")
+    """Append the accepted member rows to the dimension, quarantine the rest; return verdicts.
+
+    Repeatable like the append of visits.
+    """
+    checked = publish.write_part(quality.validate_members(batch, addresses, f"{work_dir}/_keys"),
+                                 f"{work_dir}/_verdicts")
+    return _append_checked(checked, "members", dim_path, quarantine_path)
 
 
 def publish_table(spark: SparkSession, df: DataFrame, target_root: str, table: str) -> DataFrame:

@@ -18,7 +18,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gymstar.operators.quality import flag_missing, row_rule_checks, shared_values, sql_row_checks
+from gymstar.operators.quality import flag_rules, sql_row_checks
 from gymstar.plans.export import read_csv
 from gymstar.schema import FACT_KEYS, RULES, SCHEMAS, WAREHOUSE_TABLES
 from gymstar.sources import publish
@@ -43,26 +43,16 @@ def read_raw(spark: SparkSession, raw_root: str, table: str, fmt: str = "parquet
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
-def validate_table(rows: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataFrame:
+def validate_table(rows: DataFrame, table: str, parents: dict[str, DataFrame], folder: str) -> DataFrame:
     """Distinct rows of ``table`` with ``_rule`` / ``_column`` of the first failed rule (NULL if none)."""
-    rules = RULES[table]
-    checks = list(row_rule_checks(rules))
-    for fk in rules.fks:
-        flag = f"_missing_{fk.column}"
-        rows = flag_missing(rows, fk.column, parents[fk.parent], fk.parent_column, flag)
-        checks.append(("fk", fk.column, F.col(flag)))
-    for col in (rules.key, *rules.unique):
-        flag = f"_shared_{col}"
-        shared = shared_values(rows, col).withColumn(flag, F.lit(True))
-        rows = rows.join(shared, col, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
-        checks.append(("unique", col, F.col(flag)))
+    flagged, checks = flag_rules(rows, table, parents, folder)
     first = None
     for rule, col, bad in reversed(checks):
         hit = F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column"))
         first = F.when(bad, hit) if first is None else F.when(bad, hit).otherwise(first)
-    out = rows.withColumn("_fail", first)
+    out = flagged.withColumn("_fail", first)
     return out.select(*SCHEMAS[table].fieldNames(), F.col("_fail.rule").alias("_rule"),
-                      F.col("_fail.column").alias("_column"))
+                      F.col("_fail.column").alias("_column")).distinct()
 
 
 def _raw_path(raw_root: str, table: str, fmt: str) -> str:
@@ -80,12 +70,11 @@ def load_tables(spark: SparkSession, raw_root: str, target_root: str, fmt: str =
     out = publish.run_path(target_root, run_id)
     loaded: dict[str, DataFrame] = {}
     summaries = []
+    staging = f"{out}/_checked"
     for table in WAREHOUSE_TABLES:
         raw = read_raw(spark, raw_root, table, fmt)
-        checked = validate_table(raw.distinct(), table, loaded)
+        checked = publish.write_part(validate_table(raw, table, loaded, staging), staging)
         table_path = f"{out}/{table}.parquet"
-        checked.write.mode("overwrite").parquet(f"{out}/_checked/{table}")
-        checked = spark.read.parquet(f"{out}/_checked/{table}")
         loaded_rows = checked.where(F.col("_rule").isNull()).select(*SCHEMAS[table].fieldNames())
         writer = loaded_rows.write.mode("overwrite")
         if table in FACT_KEYS:
@@ -113,6 +102,7 @@ def load_tables(spark: SparkSession, raw_root: str, target_root: str, fmt: str =
     for s in summaries[1:]:
         summary = summary.unionByName(s)
     summary.coalesce(1).write.mode("overwrite").parquet(f"{out}/{SUMMARY}")
+    publish.remove(spark, staging)
     publish.publish(spark, target_root, run_id)
     return run_id, out
 

@@ -543,14 +543,14 @@ def _job_dir(spark: SparkSession, job: str, root: str, fresh: bool = True) -> st
 
 
 def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
-    return quality.constraint_violations(_wh(spark, root))
+    return quality.constraint_violations(_wh(spark, root), _job_dir(spark, "constraint_violations", root))
 
 
 CONSTRAINT_VIOLATIONS_SQL = quality.CONSTRAINT_VIOLATIONS_SQL
 
 
 def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    return quality.data_quality_report(_wh(spark, root))
+    return quality.data_quality_report(_wh(spark, root), _job_dir(spark, "data_quality_report", root))
 
 
 DATA_QUALITY_REPORT_SQL = quality.DATA_QUALITY_REPORT_SQL

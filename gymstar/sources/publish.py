@@ -16,7 +16,7 @@ import datetime as dt
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RUNS = "runs"
 MARKERS = "_published"
@@ -43,6 +43,19 @@ def publish(spark: SparkSession, root: str, run_id: str) -> None:
     fs.create(path, False).close()
 
 
+def write_part(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` to a new folder below ``folder`` and read it from there."""
+    path = f"{folder.rstrip('/')}/{new_run_id()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job has written itself."""
+    p, fs = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     p, fs = _fs(spark, path)
     return bool(fs.exists(p))

@@ -45,18 +45,25 @@ def store_exists(spark: SparkSession, path: str) -> bool:
     return publish.exists(spark, f"{path}/_SUCCESS") or publish.exists(spark, path)
 
 
+def stored_keys(rows: DataFrame, store_path: str, key: str, partition_cols: Sequence[str]) -> DataFrame:
+    """The store's keys in the partitions that ``rows`` fall into, one folder each; other folders are not read."""
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(store_path)
+    touched = rows.select(*partition_cols).distinct().collect()
+    for col in partition_cols:
+        stored = stored.where(F.col(col).isin(sorted({r[col] for r in touched if r[col] is not None})))
+    return stored.select(*partition_cols, key)
+
+
 def append_new_rows(batch: DataFrame, store_path: str, key: str, partition_cols: Sequence[str]) -> None:
     """Append the rows of ``batch`` whose ``key`` is not in the store yet.
 
     Rows sharing a key are exact copies, so they share the partition columns
-    too; the anti join on (partition columns, key) reads only the partitions
-    present in the batch.
+    too; only the partitions present in the batch are compared.
     """
     spark = batch.sparkSession
     rows = batch.distinct()
     if store_exists(spark, store_path):
-        stored = spark.read.schema(batch.schema).parquet(store_path).select(*partition_cols, key)
-        rows = rows.join(stored, [*partition_cols, key], "left_anti")
+        rows = rows.join(stored_keys(batch, store_path, key, partition_cols), [*partition_cols, key], "left_anti")
     # Few files per touched partition and batch (not one per task and partition);
     # adaptive execution splits a partition too large for one task.
     rows = rows.hint("rebalance", *partition_cols)
@@ -75,8 +82,7 @@ def new_rows_of_batch(batch: DataFrame, store_path: str, key: str, partition_col
     if not publish.exists(spark, f"{stage_path}/_SUCCESS"):
         rows = batch.distinct()
         if store_exists(spark, store_path):
-            stored = spark.read.schema(batch.schema).parquet(store_path).select(*partition_cols, key)
-            rows = rows.join(stored, [*partition_cols, key], "left_anti")
+            rows = rows.join(stored_keys(batch, store_path, key, partition_cols), [*partition_cols, key], "left_anti")
         rows.write.mode("overwrite").parquet(stage_path)
     delta = spark.read.schema(batch.schema).parquet(stage_path)
     append_new_rows(delta, store_path, key, partition_cols)
@@ -121,9 +127,26 @@ def current_version(spark: SparkSession, root: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(publish.run_path(root, run))
 
 
-def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    """Process everything available now in micro-batches, then stop."""
-    query = (stream.writeStream.foreachBatch(handler)
+def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
+                  stage: str | None = None) -> None:
+    """Process everything available now in micro-batches, then stop.
+
+    ``stage`` holds a folder per batch with what a replay of that batch needs. A
+    batch is never replayed once the next one starts, so its folder goes then.
+    """
+    spark = stream.sparkSession
+    staged: list[str] = []
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        while staged:
+            publish.remove(spark, staged.pop())
+        folder = f"{stage}/{batch_id}"
+        new = stage and not publish.exists(spark, folder)
+        handler(batch, batch_id)
+        if new:
+            staged.append(folder)
+
+    query = (stream.writeStream.foreachBatch(handle)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()

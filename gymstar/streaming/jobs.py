@@ -50,10 +50,10 @@ def stream_hourly_attendance(spark: SparkSession, source: str, work_root: str,
                      .select("visit_id", "client_id", hour.alias("window_start"),
                              F.to_date("entered_at").alias("day")))
         new_visits = new_rows_of_batch(rows, visits_seen, "visit_id", ["day"],
-                                       f"{stage}/visits/{batch_id}")
+                                       f"{stage}/{batch_id}/visits")
         pairs = new_visits.select("day", "window_start", "client_id",
                                   F.concat_ws("|", "window_start", "client_id").alias("pair"))
-        new_pairs = new_rows_of_batch(pairs, pairs_seen, "pair", ["day"], f"{stage}/pairs/{batch_id}")
+        new_pairs = new_rows_of_batch(pairs, pairs_seen, "pair", ["day"], f"{stage}/{batch_id}/pairs")
         inc = (new_visits.groupBy("window_start").agg(F.count(F.lit(1)).alias("visits"))
                .join(new_pairs.groupBy("window_start").agg(F.count(F.lit(1)).alias("unique_clients")),
                      "window_start", "full_outer"))
@@ -63,7 +63,7 @@ def stream_hourly_attendance(spark: SparkSession, source: str, work_root: str,
                             .alias("window_end"), "visits", "unique_clients")
         publish_version(spark, out, result, batch_id)
 
-    run_available(stream, handle, f"{work_root}/_checkpoint")
+    run_available(stream, handle, f"{work_root}/_checkpoint", stage)
     return current_version(spark, result, HOURLY_SCHEMA)
 
 
@@ -103,7 +103,7 @@ def stream_monthly_revenue(spark: SparkSession, source: str, calendar: DataFrame
             .alias("transactions"))
         publish_version(spark, out, result, batch_id)
 
-    run_available(stream, handle, f"{work_root}/_checkpoint")
+    run_available(stream, handle, f"{work_root}/_checkpoint", stage)
     return current_version(spark, result, REVENUE_SCHEMA)
 
 
@@ -122,17 +122,18 @@ def stream_ingest_visits(spark: SparkSession, source: str, members: DataFrame, r
     with their reason to the quarantine; a visit seen before is never added
     again.
     """
-    fact, quarantine = f"{work_root}/visits", f"{work_root}/_quarantine"
+    fact, quarantine, stage = f"{work_root}/visits", f"{work_root}/_quarantine", f"{work_root}/_delta"
     cols = SCHEMAS["visits"].fieldNames()
     stream = read_stream(spark, source, SCHEMAS["visits"], files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = quality.validate_visits(batch, members, rooms, calendar)
+        folder = f"{stage}/{batch_id}"
+        checked = publish.write_part(quality.validate_visits(batch, members, rooms, calendar, folder), folder)
         append_new_rows(checked.where("accepted").select(*cols), fact, "visit_id", ["date_id"])
         append_new_rows(checked.where("NOT accepted").select(*cols, "reason"), quarantine, "visit_id",
                         ["reason"])
 
-    run_available(stream, handle, f"{work_root}/_checkpoint")
+    run_available(stream, handle, f"{work_root}/_checkpoint", stage)
     if not publish.exists(spark, fact):
         return spark.createDataFrame([], SCHEMAS["visits"])
     return spark.read.schema(SCHEMAS["visits"]).parquet(fact).select(*cols)

@@ -76,3 +76,21 @@ def test_results_follow_parameters_and_data(spark, scratch):
     counts = [write_results(spark, result(n), scratch, v).first()["row_count"]
               for n, v in ((1, "K"), (2, "M"), (2, "M"), (1, "K"))]
     assert counts == [1, 2, 2, 1] and runs == [1, 2, 1]
+
+
+def test_appends_can_be_repeated(spark, small, scratch):
+    t = small.table
+    fact, rejected = f"{scratch}/visits", f"{scratch}/rejected"
+
+    def visits():
+        return changes.append_visits_validated(t("visits"), t("members"), t("rooms"), t("calendar_days"),
+                                               fact, rejected, scratch)
+    verdicts = sorted(visits().collect(), key=str)
+    counts = [spark.read.parquet(p).count() for p in (fact, rejected)]
+    assert sum(counts) == len(verdicts) == t("visits").distinct().count() and all(counts)
+    shutil.rmtree(rejected)  # as after a stop between the two writes
+    assert sorted(visits().collect(), key=str) == verdicts
+    assert [spark.read.parquet(p).count() for p in (fact, rejected)] == counts
+    for _ in range(2):
+        changes.append_members_validated(t("members"), t("addresses"), f"{scratch}/m", f"{scratch}/m_rejected", scratch)
+    assert spark.read.parquet(f"{scratch}/m", f"{scratch}/m_rejected").count() == t("members").distinct().count()

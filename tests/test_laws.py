@@ -50,9 +50,9 @@ def test_segments_partition_the_members(wh1):
     assert abs(sum(r["pct"] for r in summary) - 100) < 0.05
 
 
-def test_validation_accounts_for_every_visit(wh1):
+def test_validation_accounts_for_every_visit(wh1, scratch):
     v = quality.validate_visits(wh1.table("visits"), wh1.table("members"), wh1.table("rooms"),
-                                wh1.table("calendar_days"))
+                                wh1.table("calendar_days"), scratch)
     assert v.count() == wh1.table("visits").select("visit_id").distinct().count()
 
 
@@ -77,7 +77,7 @@ def test_load_law_and_published_warehouse_is_clean(spark, wh1, scratch):
     for r in summary:
         assert r["rows_read"] == r["rows_loaded"] + r["copies"] + r["rows_rejected"]
     clean = Warehouse(spark, load.published_tables(spark, scratch), unique_facts=True)
-    assert quality.constraint_violations(clean).count() == 0
+    assert quality.constraint_violations(clean, f"{scratch}/_keys").count() == 0
     # Reports over the clean warehouse skip de-duplication and still agree with themselves.
     assert kpis.dashboard_visits(clean).first()["visits"] == \
         [r["rows_loaded"] for r in summary if r["table_name"] == "visits"][0]

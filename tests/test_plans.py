@@ -6,7 +6,7 @@ import io
 import pytest
 
 from gymstar import Filters
-from gymstar.operators import attendance, clients, finance, kpis, olap, running
+from gymstar.operators import attendance, clients, finance, kpis, olap, quality, running
 
 
 def explain(df, mode: str) -> str:
@@ -76,3 +76,26 @@ def test_rollups_expand_only_pre_aggregated_rows(reports_to_check):
     text = optimized(reports_to_check["cube"])
     expand = text.find("Expand")
     assert expand != -1 and text.find("Aggregate", expand) != -1
+
+
+def test_running_count_windows_see_counts_not_visits(reports_to_check):
+    text = optimized(reports_to_check["running"])
+    for part in text.split("Window [")[1:]:
+        assert "Aggregate [client_id" in part and "visit_id" not in part.split("Aggregate [client_id")[0]
+
+
+def test_violations_of_a_fact_take_one_pass_without_its_shuffle(wh, scratch):
+    text = plan(quality.table_violations(wh, "class_sessions", scratch)).split("(1) ")[0]
+    assert text.count("Scan parquet") == 1 + 4 + 2  # the fact, its fixed parents, lists of unknown and shared keys
+    shuffles = text.count("Exchange") - text.count("BroadcastExchange")
+    assert "SortMergeJoin" not in text and shuffles == 1 + 4  # the violations found, the keys of the fixed parents
+
+
+def test_stream_stores_are_read_only_where_a_batch_falls(spark, scratch):
+    from gymstar.streaming.incremental import append_new_rows, stored_keys
+    rows = spark.sql("SELECT id, DATE'2025-01-01' + CAST(id AS INT) AS day FROM range(9)")
+    append_new_rows(rows, f"{scratch}/store", "id", ["day"])
+    append_new_rows(rows, f"{scratch}/store", "id", ["day"])
+    stored = stored_keys(rows.where("id < 2"), f"{scratch}/store", "id", ["day"])
+    assert sorted(r["id"] for r in stored.collect()) == [0, 1]
+    assert "PartitionFilters: [day" in plan(stored) and spark.read.parquet(f"{scratch}/store").count() == 9

@@ -196,12 +196,12 @@ def test_upsert_names_match_exactly_and_ids_follow_first_appearance(spark):
     assert rows(out, "spec_id", "name") == [(7, "Yoga"), (8, "yoga"), (9, " Yoga ")]
 
 
-def test_validated_visits_first_failing_reason(spark):
+def test_validated_visits_first_failing_reason(spark, scratch):
     v = [visit(1, 1, D(2025, 1, 1)), visit(2, 1, D(2025, 1, 1), minutes=0), visit(3, 9, D(2025, 1, 1)),
          visit(4, 1, D(2025, 1, 1), room=99), (5, 1, 9999, 1, 30, TS(2025, 1, 1)), (6, None, 3001, 1, 30, None)]
     wh = warehouse(spark, members=[member(1)], rooms=ROOMS, visits=v + v[:1])
     out = quality.validate_visits(wh.table("visits"), wh.table("members"), wh.table("rooms"),
-                                  wh.table("calendar_days"))
+                                  wh.table("calendar_days"), scratch)
     assert rows(out, "visit_id", "reason") == [
         (1, None), (2, "bad_duration"), (3, "unknown_client"), (4, "unknown_room"), (5, "unknown_date"),
         (6, "missing_value")]
@@ -227,3 +227,24 @@ def test_trainer_rating_trend_skips_months_without_ratings(spark):
                    specialisations=[(1, "Yoga")], class_sessions=s)
     got = rows(classes.trainer_rating_trend(wh), "month", "sessions", "avg_rating", "prev_rating", "rating_change")
     assert got == [(1, 2, 3.5, None, None), (2, 1, None, 3.5, None), (3, 1, 4.5, 3.5, 1.0)]
+
+
+def test_violations_by_hand(spark, scratch):
+    v = [visit(1, 1, D(2025, 1, 1)), visit(1, 1, D(2025, 1, 1)), visit(2, 9, D(2025, 1, 1), room=99),
+         visit(3, 1, D(2025, 1, 1)), visit(3, 1, D(2025, 1, 2)), (4, 1, None, 1, 0, TS(2025, 1, 1)),
+         (5, None, 3001, 1, 30, TS(2025, 1, 1)), (5, 1, 3001, None, 30, TS(2025, 1, 1))]
+    wh = warehouse(spark, members=[member(1)], rooms=ROOMS, visits=v)
+    out = quality.constraint_violations(wh, scratch, ["visits", "members", "rooms"])
+    assert rows(out, "row_key", "rule", "column_name") == [
+        ("2", "fk", "client_id"), ("2", "fk", "room_id"), ("3", "unique", "visit_id"),
+        ("4", "check", "duration_min"), ("4", "not_null", "date_id"), ("5", "not_null", "client_id"),
+        ("5", "not_null", "room_id"), ("5", "unique", "visit_id")]
+
+
+def test_running_count_of_equal_missing_and_odd_times(spark):
+    at = [TS(2025, 1, 1, 10, 5), TS(2025, 1, 1, 10, 5), TS(2025, 1, 1, 10, 50), TS(2025, 1, 2, 9, 0), TS(1970, 1, 1)]
+    v = [visit(i, 1, D(2025, 1, 1), at=t) for i, t in enumerate(at)]
+    v += [(i, 1, 3001, 1, 30, None) for i in (5, 6)] + [(7, None, 3001, 1, 30, None)]
+    wh = warehouse(spark, visits=v)
+    assert rows(running.visit_running_count(wh), "visit_id", "running_visits") == [
+        (0, 3), (1, 3), (2, 4), (3, 5), (4, 1), (5, 7), (6, 7), (7, 1)]
