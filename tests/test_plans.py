@@ -99,3 +99,9 @@ def test_stream_stores_are_read_only_where_a_batch_falls(spark, scratch):
     stored = stored_keys(rows.where("id < 2"), f"{scratch}/store", "id", ["day"])
     assert sorted(r["id"] for r in stored.collect()) == [0, 1]
     assert "PartitionFilters: [day" in plan(stored) and spark.read.parquet(f"{scratch}/store").count() == 9
+
+
+def test_year_summary_expands_only_rows_per_member(wh):
+    text = optimized(attendance.year_summary(wh, 2025))
+    expand = text.find("Expand")
+    assert expand == -1 or text.find("Aggregate [year", expand) != -1
