@@ -91,14 +91,30 @@ def _steps(keys: np.ndarray, level: np.ndarray | int) -> tuple[np.ndarray, np.nd
     return first, (first >> np.uint64(32)) | np.uint64(1)
 
 
+def level_of(n: Column) -> Column:
+    """Level of a count: how many of ``LEVELS`` it reaches."""
+    return F.size(F.filter(F.array(*[F.lit(int(low)) for low in LEVELS]), lambda low: low <= n))
+
+
+def frequent_words(words: DataFrame) -> tuple[int, int, pa.Table]:
+    """Number of tokens, of distinct ones, and (key, n) of those on the highest levels, at most ``FREQUENT_WORDS``.
+
+    The levels' sizes tell where to cut, so the driver receives no more words than it keeps.
+    """
+    levels = (words.groupBy(level_of(F.col("n")).alias("level")).agg(F.sum("n").alias("tokens"), F.count("*").alias("distinct"))
+              .orderBy(F.desc("level")).collect())
+    kept = int((np.cumsum([r["distinct"] for r in levels]) <= FREQUENT_WORDS).sum())
+    least = int(LEVELS[levels[kept - 1]["level"] - 1]) if kept else None
+    return (sum(r["tokens"] for r in levels), sum(r["distinct"] for r in levels), words.where(F.col("n") >= F.lit(least)).toArrow())
+
+
 def build_filter(counts: DataFrame) -> np.ndarray:
     """The filter as bytes, one row per segment, from (pair, key, n).
 
     Words enter first, then pairs, each from the most frequent down, as long as
     the filter has room; this cut depends on the counts alone. Segments are built where their keys are.
     """
-    thresholds = F.array(*[F.lit(int(n)) for n in LEVELS])
-    levelled = counts.withColumn("level", F.size(F.filter(thresholds, lambda t: t <= F.col("n"))))
+    levelled = counts.withColumn("level", level_of(F.col("n")))
     sizes = sorted((r["pair"], -r["level"], r["count"]) for r in levelled.groupBy("pair", "level").count().collect())
     room, least = CAPACITY, {False: len(LEVELS) + 1, True: len(LEVELS) + 1}
     for pair, level, n in sizes:
@@ -193,12 +209,12 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
         grams.write.parquet(f"{folder}/counts")
         counts = spark.read.parquet(f"{folder}/counts")
         words = counts.where("NOT pair").select("key", "n")
-        total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
-        top = words.orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).toPandas().astype({"key": "int64", "n": "int64"})
-        top = top.assign(key=top["key"].to_numpy().view(np.uint64)).sort_values("key")
-        sent = spark.sparkContext.broadcast((LanguageModel(build_filter(counts), total["n"], total["v"]),
-                                             top["key"].to_numpy(), top["n"].to_numpy()))
-        below = total["n"] + 0.5 * (total["v"] + 1)
+        tokens, distinct_tokens, top = frequent_words(words)
+        top_keys = top["key"].to_numpy().view(np.uint64)
+        order = np.argsort(top_keys)
+        sent = spark.sparkContext.broadcast((LanguageModel(build_filter(counts), tokens, distinct_tokens),
+                                             top_keys[order], top["n"].to_numpy()[order]))
+        below = tokens + 0.5 * (distinct_tokens + 1)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             model, top_keys, top_counts = sent.value
@@ -229,5 +245,5 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
                 .agg(F.count("n").alias("n_rare"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_score")))
         zero = lambda c: F.coalesce(c, F.lit(0))
         return cut_lineage(scored.drop("rare").join(rare, "row", "left").select(
-            "doc_id", "n_tokens", (F.col("n_top") + zero("n_rare")).alias("n_known"), F.lit(total["n"]).cast("long").alias("train_tokens"),
+            "doc_id", "n_tokens", (F.col("n_top") + zero("n_rare")).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
             (F.col("top_score") + zero("rare_score") - F.col("n_tokens") * float(np.log10(below))).alias("base_score"), "score"))
