@@ -92,8 +92,13 @@ def _steps(keys: np.ndarray, level: np.ndarray | int) -> tuple[np.ndarray, np.nd
 
 
 def level_of(n: Column) -> Column:
-    """Level of a count: how many of ``LEVELS`` it reaches."""
-    return F.size(F.filter(F.array(*[F.lit(int(low)) for low in LEVELS]), lambda low: low <= n))
+    """Level of a count: how many of ``LEVELS`` it reaches.
+
+    Each binary digit stands for two levels; the digit after the first tells which.
+    """
+    digits = F.length(F.bin(n)) - 1
+    half = F.call_function("shiftright", 2 * n, digits).bitwiseAND(1)
+    return F.greatest(F.lit(1), 2 * digits + half.cast("int"))
 
 
 def frequent_words(words: DataFrame) -> tuple[int, int, pa.Table]:

@@ -188,6 +188,22 @@ def test_language_model_base_is_exact_and_copies_score_higher(docs, texts, empty
     assert language_model.score_documents(empty, F.lit(True)).count() == 0
 
 
+def test_count_levels_follow_their_lowest_counts(spark):
+    low = language_model.LEVELS[:120]
+    counts = sorted({int(n) + d for n in low for d in (-1, 0, 1)} - {0})
+    rows = spark.createDataFrame([(n,) for n in counts], "n long").select("n", language_model.level_of(F.col("n")).alias("level")).collect()
+    assert all(r["level"] == (low <= r["n"]).sum() for r in rows)
+
+
+def test_frequent_words_stay_within_their_bound(spark, monkeypatch):
+    words = spark.createDataFrame([(i, i // 10 + 1) for i in range(100)], "key long, n long")
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", 45)
+    tokens, distinct, top = language_model.frequent_words(words)
+    assert (tokens, distinct) == (550, 100) and sorted(top["n"].to_pylist()) == sorted(i // 10 + 1 for i in range(70, 100))
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", 5)
+    assert language_model.frequent_words(words)[2].num_rows == 0
+
+
 def test_neighbours_reach_recall_and_break_ties(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(1500, 20)).astype(np.float32)
