@@ -82,6 +82,13 @@ def test_line_dedup_drops_only_common_lines(spark, empty):
     assert line_dedup.drop_boilerplate_lines(empty).count() == 0
 
 
+def test_line_dedup_counts_copies_of_a_page_once(spark):
+    copied = "first line\nsecond line"
+    rows = [(i, copied if i < 50 else f"own {i}\nSubscribe now", "a", "", "") for i in range(100)]
+    out = {r["doc_id"]: r["text"] for r in line_dedup.drop_boilerplate_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert all(out[i] == (copied if i < 50 else f"own {i}") for i in range(100))
+
+
 def test_mix_meets_targets(spark, docs, empty):
     many = spark.createDataFrame([(i, made_up(i % 50 + 1, i), "abc"[i % 3] if i % 11 else None, "", "") for i in range(3000)], DOCS)
     rows = mixing.mix_counts(many).toPandas()
