@@ -12,7 +12,7 @@ from gymstar.sources.publish import new_run_id
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return quality_rules.keep_good(docs, trusted_documents(spark, sf_dir))
+    return quality_rules.keep_good(docs, trusted_documents(spark, sf_dir), "lang")
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

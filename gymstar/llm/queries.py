@@ -66,7 +66,7 @@ def trusted_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Text counts and keep-or-drop verdict of every document."""
-    return quality_rules.judge(read_table(spark, root, "documents"), trusted_documents(spark, root))
+    return quality_rules.judge(read_table(spark, root, "documents"), trusted_documents(spark, root), "lang")
 
 
 def boilerplate_removed(spark: SparkSession, root: str) -> DataFrame:

@@ -128,6 +128,19 @@ def test_quality_counts_and_verdict(spark, docs, texts, empty):
     assert quality_rules.judge(empty, trusted).count() == 0
 
 
+def test_quality_verdict_spares_good_text_that_is_rare_among_trusted(spark):
+    # Invented words of two languages; few texts of the second one are trusted, and one unlabelled text has many copies.
+    other = lambda i: made_up(60, i).translate(str.maketrans("abeilnorstu", "ogywkmupfdi"))
+    rows = [(i, other(i) if i % 4 == 0 else made_up(60, i), "", "", "") for i in range(400)]
+    rows += [(1000 + i, other(999), "", "", "") for i in range(300)]
+    rows += [(2000 + i, " ".join(w + "%%%" for w in made_up(60, i).split()), "", "", "") for i in range(40)]
+    second = (F.col("doc_id") < 1000) & (F.col("doc_id") % 4 == 0) | F.col("doc_id").between(1000, 1999)
+    many = spark.createDataFrame(rows, DOCS).withColumn("lang", F.when(~second, "x"))
+    trusted = many.where("doc_id < 400 AND (lang = 'x' AND doc_id % 5 > 0 OR lang IS NULL AND doc_id % 20 = 0)")
+    kept = [r["doc_id"] for r in quality_rules.keep_good(many, trusted, "lang").select("doc_id").collect()]
+    assert sum(i < 400 for i in kept) >= 396 and sum(1000 <= i < 2000 for i in kept) == 300 and max(kept) < 2000
+
+
 def test_pieces_equal_the_library(docs, texts, empty):
     import sentencepiece
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
