@@ -181,8 +181,7 @@ class LanguageModel:
     def log_probabilities(self, keys: np.ndarray, distinct: np.ndarray, at: np.ndarray) -> np.ndarray:
         """log10 P(token | token before) for texts one after another, where keys = distinct[at].
 
-        A pair is looked up only if both of its words occurred twice or more, and
-        counts no more often than they do.
+        A pair is looked up if both of its words are known, and counts no more often than they do.
         """
         low = np.concatenate([[0], LEVELS]).astype(float)
         high = np.concatenate([[0], LEVELS[1:] - 1, LEVELS[-1:]]).astype(float)
@@ -190,7 +189,7 @@ class LanguageModel:
         count = (low[level] + high[level]) / 2
         before = np.concatenate([[self.levels(np.array([END], np.uint64))[0]], level[:-1]])
         share = (count + 0.5) / (self.tokens + 0.5 * (self.distinct + 1))
-        both = np.flatnonzero((level > 1) & (before > 1))
+        both = np.flatnonzero((level > 0) & (before > 0))
         pairs = pair_keys(history(keys)[both], keys[both])
         together = np.zeros(len(keys))
         together[both] = np.minimum(low[np.minimum(self.levels(pairs), level[both])], low[before[both]])
@@ -210,7 +209,7 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
     """
     spark = docs.sparkSession
     with scratch_folder(spark) as folder:
-        grams = ngram_counts(docs.where(learn)).where("NOT pair OR n > 1")
+        grams = ngram_counts(docs.where(learn))
         grams.write.parquet(f"{folder}/counts")
         counts = spark.read.parquet(f"{folder}/counts")
         words = counts.where("NOT pair").select("key", "n")

@@ -208,6 +208,13 @@ def test_language_model_base_is_exact_and_copies_score_higher(docs, texts, empty
     assert language_model.score_documents(empty, F.lit(True)).count() == 0
 
 
+def test_language_model_knows_pairs_seen_once(spark):
+    texts = ["alpha beta", "gamma delta", "alpha beta", "alpha delta"]
+    rows = spark.createDataFrame([(i, t, "", "", "") for i, t in enumerate(texts)], DOCS)
+    score = {r["doc_id"]: r["score"] for r in language_model.score_documents(rows, F.col("doc_id") < 2).collect()}
+    assert score[2] > score[3] + 0.01
+
+
 def test_count_levels_follow_their_lowest_counts(spark):
     low = language_model.LEVELS[:120]
     counts = sorted({int(n) + d for n in low for d in (-1, 0, 1)} - {0})
