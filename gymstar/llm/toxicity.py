@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import heapq
 import re
+import sys
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -24,6 +25,7 @@ HASHES = 1 << 18
 BEGINNINGS = (5, 6, 7)
 PIECE = 40  # words of a training sequence
 TOKENS_AT_ONCE = 1_000_000
+TEXTS_AT_ONCE = 500
 CACHED_WORDS = 500_000
 TOKEN = re.compile(r"\S+")
 SPANS = "array<struct<start:int,end:int,probability:double>>"
@@ -127,7 +129,7 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 60, rate: float = 1
     model = ToxicityModel(np.zeros(HASHES), np.zeros((2, 2)), np.zeros(3))
     sequences, tags = [], []
     for text in texts:
-        words = text.split()
+        words = [*map(sys.intern, text.split())]  # equal words share their memory
         marks = np.array([not telling.isdisjoint((w, *beginnings(w))) for w in map(core, words)], float)
         for i in range(0, len(words), PIECE):
             if i == 0 or marks[i:i + PIECE].any():
@@ -157,10 +159,14 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 60, rate: float = 1
             link_squares += link_step ** 2
             model.weights += rate * step / np.sqrt(squares)
             model.links += rate * link_step / np.sqrt(link_squares)
-    split = [t.split() for t in texts]
-    sizes = np.array([len(s) for s in split], int)
-    known: dict[str, float] = {w: model.word_odds(w) for w in set().union(*split)}
-    figures = document_figures(model.marginals(np.array([known[w] for s in split for w in s]), sizes), sizes)
+    known: dict[str, float] = {}
+    figures = np.zeros((len(texts), 3))
+    for i in range(0, len(texts), TEXTS_AT_ONCE):
+        split = [t.split() for t in texts[i:i + TEXTS_AT_ONCE]]
+        sizes = np.array([len(s) for s in split], int)
+        known.update((w, model.word_odds(w)) for w in set().union(*split) - known.keys())
+        odds = np.fromiter((known[w] for s in split for w in s), float, sizes.sum())
+        figures[i:i + TEXTS_AT_ONCE] = document_figures(model.marginals(odds, sizes), sizes)
     for _ in range(30):  # Newton's method for a logistic regression, held near zero
         p = 1 / (1 + np.exp(-(figures @ model.calibration)))
         curve = (figures * (p * (1 - p))[:, None]).T @ figures + np.diag([0.01, 0.1, 0.1])

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from gymstar.llm import (language_model, line_dedup, mixing, near_duplicates, neighbours, pieces, quality_classifier,
-                         quality_rules, tool_calls, toxicity)
+                         quality_rules, queries, tool_calls, toxicity)
 
 DOCS = "doc_id long, text string, source string, score string, dropped_lines string"
 
@@ -180,6 +180,16 @@ def test_toxic_spans_and_scores(spark, docs, empty):
     assert toxicity.score_toxicity(docs, toxicity.fit(empty, labels)).count() == docs.count()
 
 
+def test_toxicity_learns_from_thousands_of_labels(spark, tmp_path, monkeypatch):
+    ids = spark.range(9000).withColumnRenamed("id", "doc_id")
+    ids.withColumn("text", F.lit("some words")).write.parquet(f"{tmp_path}/documents.parquet")
+    ids.withColumn("toxic", F.lit(0)).write.parquet(f"{tmp_path}/labels.parquet")
+    learnt = []
+    monkeypatch.setattr(toxicity, "fit", lambda docs, labels: learnt.append(labels.count()) or toxicity.train([], np.zeros(0)))
+    queries.document_toxicity(spark, str(tmp_path))
+    assert learnt == [ids.where("crc32(cast(doc_id AS string)) % 3 != 1").count()]
+
+
 def test_chain_marginals_match_enumeration():
     rng = np.random.default_rng(1)
     lengths, links = np.array([3, 0, 5, 1]), rng.random((2, 2)) + 0.1
