@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gymstar.llm import (language_model, line_dedup, mixing, near_duplicates, neighbours, pieces, quality_classifier, quality_rules,
-                         toxicity, vector_codes)
+from gymstar.llm import (language_model, line_dedup, mixing, near_duplicates, neighbours, personal_data, pieces, quality_classifier,
+                         quality_rules, toxicity, vector_codes)
 from gymstar.llm.common import labelled_sample, read_table
 
 # Most labelled documents that a model learns from.
@@ -84,6 +84,11 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     return neighbours.nearest_neighbours(read_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
 
 
+def personal_data_found(spark: SparkSession, root: str) -> DataFrame:
+    """Number and places of the personal data in every document."""
+    return personal_data.personal_data_report(read_table(spark, root, "documents"))
+
+
 def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Code of four bytes for every vector, with its error and that of all vectors with its label."""
     return vector_codes.compress_with_errors(read_table(spark, root, "embeddings"))
