@@ -19,7 +19,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gymstar.llm.common import WORD, cut_lineage, words
+from gymstar.llm.common import WORD, cut_lineage, scratch_folder, words
+from gymstar.sources.publish import write_part
 
 KINDS = ("email", "ip", "card", "phone")
 GENERALISE, REMOVE = 0.6, 0.9  # disclosure from which a term is generalised, or removed
@@ -123,16 +124,17 @@ def _patterns(docs: DataFrame) -> DataFrame:
         run, f"doc_id long, text_key string, spans {SPANS}, near array<struct<entity:string,word:string,context:bigint>>")
 
 
-def revealing_terms(docs: DataFrame, near: DataFrame) -> DataFrame:
+def revealing_terms(docs: DataFrame, near: DataFrame, folder: str) -> DataFrame:
     """(entity, term, disclosure) of the terms that tell enough about an entity to be generalised.
 
     ``near`` (entity, word, context) has a row for each document, entity and word. Counts are of
     documents. A term must stand near the entity between differing words at least ``MIN_CONTEXTS`` times, and
-    in half of all cases: the copies of one text are no evidence.
+    in half of all cases: the copies of one text are no evidence. Possible terms are written
+    to ``folder``, so that Spark knows their size and need not shuffle all words to find them.
     """
     together = (near.groupBy("entity", term(F.col("word")).alias("term"), "context").agg(F.count("*").alias("n"))
                 .groupBy("entity", "term").agg(F.sum("n").alias("both"), F.count("*").alias("contexts")))
-    together = cut_lineage(together.where(f"term IS NULL OR term != '' AND contexts >= {MIN_CONTEXTS} AND 2 * contexts >= both"))
+    together = write_part(together.where(f"term IS NULL OR term != '' AND contexts >= {MIN_CONTEXTS} AND 2 * contexts >= both"), folder)
     with_entity = together.where("term IS NULL").select("entity", F.col("both").alias("with_entity"))
     together = together.where("term IS NOT NULL").select("entity", "term", "both")
     every = docs.select(F.explode(F.array_distinct(F.transform(words(F.col("text")), term))).alias("term"))
@@ -145,7 +147,7 @@ def revealing_terms(docs: DataFrame, near: DataFrame) -> DataFrame:
 
 
 def _occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """(text_key, found): spans of each text's ``terms`` (text_key, terms as a map to kinds)."""
+    """(text_key, found) once for each text that has ``terms`` (text_key, terms as a map to kinds): their spans."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _slices(batches):
             found = []
@@ -161,8 +163,9 @@ def _occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, SPAN_TYPE)], ["text_key", "found"])
 
     places = F.expr("filter(transform(_terms, (t, i) -> struct(terms[t] AS kind, i AS place)), x -> x.kind IS NOT NULL)")
-    texts = docs.join(terms, "text_key").dropDuplicates(["text_key"]).withColumn("_terms", F.transform(words(F.col("text")), term))
-    return texts.select("text_key", "text", places.alias("places")).mapInArrow(run, f"text_key string, found {SPANS}")
+    texts = docs.join(terms, "text_key").withColumn("_terms", F.transform(words(F.col("text")), term))
+    found = texts.select("text_key", "text", places.alias("places")).mapInArrow(run, f"text_key string, found {SPANS}")
+    return found.groupBy("text_key").agg(F.first("found").alias("found"))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -182,12 +185,13 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     docs = _keyed(docs.select(F.col("doc_id").cast("long"), "text"))
     found = cut_lineage(_patterns(docs))
     near = found.select("text_key", F.explode("near").alias("near")).select("text_key", "near.*")
-    revealing = cut_lineage(revealing_terms(docs, near.drop("text_key")))
-    kind = F.when(F.max("disclosure") >= REMOVE, "remove").otherwise("generalise")
-    terms = (near.where("word IS NULL").select("text_key", "entity").distinct().join(revealing, "entity")
-             .groupBy("text_key", "term").agg(kind.alias("kind"))
-             .groupBy("text_key").agg(F.map_from_entries(F.collect_list(F.struct("term", "kind"))).alias("terms")))
-    more = _occurrences(docs, terms).withColumnRenamed("text_key", "_key")
+    with scratch_folder(docs.sparkSession) as folder:
+        revealing = write_part(revealing_terms(docs, near.drop("text_key"), folder), folder)
+        kind = F.when(F.max("disclosure") >= REMOVE, "remove").otherwise("generalise")
+        terms = (near.where("word IS NULL").select("text_key", "entity").distinct().join(revealing, "entity")
+                 .groupBy("text_key", "term").agg(kind.alias("kind"))
+                 .groupBy("text_key").agg(F.map_from_entries(F.collect_list(F.struct("term", "kind"))).alias("terms")))
+        more = cut_lineage(_occurrences(docs, write_part(terms, folder)).withColumnRenamed("text_key", "_key"))
     extra = lambda k: F.filter("found", lambda s: s["kind"] == k)
     personal = lambda s: F.exists("spans", lambda p: (p["start"] < s["end"]) & (s["start"] < p["end"]))
     added = F.filter(F.concat(extra("generalise"), extra("remove")), lambda s: ~personal(s))
