@@ -18,7 +18,7 @@ import datetime as dt
 import sys
 
 from gymstar.functions.filters import Filters
-from gymstar.plans import export, load, refresh, reports
+from gymstar.plans import delivery, export, load, refresh, reports
 from gymstar.session import build_session
 from gymstar.sources.warehouse import Warehouse
 
@@ -41,7 +41,7 @@ def main(argv=None) -> int:
     p = sub.add_parser("load", help="validated load of raw tables into a versioned warehouse")
     p.add_argument("--raw", required=True)
     p.add_argument("--target", required=True)
-    p.add_argument("--csv", action="store_true", help="raw tables are CSV folders")
+    p.add_argument("--csv", action="store_true", help="add a delivery of CSV folders to what is stored")
 
     p = sub.add_parser("export-csv", help="export every table as CSV with a header")
     p.add_argument("--root", required=True)
@@ -75,7 +75,7 @@ def main(argv=None) -> int:
         else:
             df.show(args.show, truncate=False)
     elif args.command == "load":
-        load.load_warehouse(spark, args.raw, args.target, "csv" if args.csv else "parquet").show()
+        (delivery.load_delivery if args.csv else load.load_warehouse)(spark, args.raw, args.target).show()
     elif args.command == "export-csv":
         export.export_tables_csv(Warehouse(spark, args.root), args.out).show()
     elif args.command == "refresh-dashboard":

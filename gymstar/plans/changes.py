@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gymstar.operators import quality
+from gymstar.operators import cleaning, history, quality
 from gymstar.schema import RULES, SCHEMAS
 from gymstar.sources import publish
+from gymstar.sources.warehouse import Warehouse
 
 
 def append_absent(rows: DataFrame, path: str, key: str) -> None:
@@ -64,6 +65,16 @@ def append_members_validated(batch: DataFrame, addresses: DataFrame, dim_path: s
     return _append_checked(checked, "members", dim_path, quarantine_path)
 
 
+def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], target_root: str) -> dict[str, DataFrame]:
+    """Write ``tables`` as one new version of ``target_root``, publish them together, return them."""
+    run_id = publish.new_run_id()
+    folder = publish.run_path(target_root, run_id)
+    for name, df in tables.items():
+        df.write.parquet(f"{folder}/{name}.parquet")
+    publish.publish(spark, target_root, run_id)
+    return {name: spark.read.schema(df.schema).parquet(f"{folder}/{name}.parquet") for name, df in tables.items()}
+
+
 def publish_table(spark: SparkSession, df: DataFrame, target_root: str, table: str) -> DataFrame:
     """Write ``df`` as a new version of ``table`` under ``target_root``, publish, return it."""
     run_id = publish.new_run_id()
@@ -92,5 +103,47 @@ def apply_member_changes(spark: SparkSession, members: DataFrame, changes: DataF
     return publish_table(spark, quality.apply_member_changes(members, changes), target_root, "members")
 
 
+def member_history(spark: SparkSession, members: DataFrame, changes: DataFrame, target_root: str) -> DataFrame:
+    """Publish all versions of all members with their periods of validity."""
+    return publish_table(spark, history.member_history(members, changes), target_root, "member_history")
+
+
+def standardise_values(wh: Warehouse, target_root: str, work_dir: str) -> DataFrame:
+    """Publish the tables with clean values in place; return every stored value with its clean form."""
+    report, tables = cleaning.standardise_values(wh, work_dir)
+    publish_tables(wh.spark, tables, target_root)
+    return report
+
+
+ERASED_TABLES = ("members", "visits", "class_sessions", "payments", "member_changes")
+
+
+def erase_members(wh: Warehouse, target_root: str, work_dir: str) -> DataFrame:
+    """Publish the tables that name members without the rows of deleted members; rows before, erased and left per table.
+
+    A member is deleted if the latest valid change says so. Other rows stay as stored, copies included. Older
+    versions under ``target_root`` that this process published are removed, as they still hold the erased rows;
+    for those of earlier processes see :func:`gymstar.sources.publish.retire_older`.
+    """
+    spark = wh.spark
+    deleted = publish.write_part(quality.latest_member_changes(wh.table("member_changes")).where("op = 'D'").select("client_id"), work_dir)
+    left = publish_tables(spark, {t: wh.table(t).join(deleted, "client_id", "left_anti").select(*wh.table(t).columns) for t in ERASED_TABLES}, target_root)
+    publish.retire_older(spark, target_root)
+    counts = [(t, wh.table(t).count(), left[t].count()) for t in ERASED_TABLES]
+    return spark.createDataFrame([(t, before, before - after, after) for t, before, after in counts],
+                                 "table_name string, rows_before long, rows_erased long, rows_left long")
+
+
+def _erase_members_sql() -> str:
+    latest = ("SELECT client_id FROM member_changes WHERE upper(trim(op)) IN ('I', 'U', 'D') "
+              "GROUP BY client_id HAVING arg_max(upper(trim(op)), (changed_at, change_id)) = 'D'")
+    return "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, COUNT(*) AS rows_before, COUNT(*) FILTER (client_id IN ({latest})) AS rows_erased, "
+        f"COUNT(*) FILTER (client_id NOT IN ({latest})) AS rows_left FROM {t}" for t in ERASED_TABLES)
+
+
+ERASE_MEMBERS_SQL = _erase_members_sql()
+
+
 def entered_in_year(df: DataFrame, year: int) -> DataFrame:
     return df.where(F.year("entered_at") == year)

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gymstar.operators.quality import flag_rules, sql_row_checks
-from gymstar.plans.export import read_csv
 from gymstar.schema import FACT_KEYS, RULES, SCHEMAS, WAREHOUSE_TABLES
 from gymstar.sources import publish
 
@@ -27,19 +26,15 @@ QUARANTINE = "_quarantine"
 SUMMARY = "_summary"
 
 
-def read_raw(spark: SparkSession, raw_root: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """A raw table read with its declared schema (no inference).
+def read_raw(spark: SparkSession, raw_root: str, table: str) -> DataFrame:
+    """``<raw_root>/<table>.parquet`` read with its declared schema (no inference).
 
-    ``fmt="parquet"`` reads ``<raw_root>/<table>.parquet``; ``fmt="csv"`` reads the
-    header-row text folder ``<raw_root>/<table>/`` as written by the CSV export.
     A table absent from the delivery loads as empty (its children then find no
     parents and are rejected, as the foreign keys demand).
     """
-    path = _raw_path(raw_root, table, fmt)
+    path = os.path.join(raw_root, f"{table}.parquet")
     if not publish.exists(spark, path):
         return spark.createDataFrame([], SCHEMAS[table])
-    if fmt == "csv":
-        return read_csv(spark, path, SCHEMAS[table])
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
@@ -55,11 +50,20 @@ def validate_table(rows: DataFrame, table: str, parents: dict[str, DataFrame], f
                       F.col("_fail.column").alias("_column")).distinct()
 
 
-def _raw_path(raw_root: str, table: str, fmt: str) -> str:
-    return os.path.join(raw_root, table if fmt == "csv" else f"{table}.parquet")
+def write_loaded(rows: DataFrame, table: str, path: str) -> None:
+    """Write accepted rows of ``table``, facts by calendar key.
+
+    Reports filtered by date or year then prune whole folders at run time (dynamic partition pruning
+    through the broadcast, filtered calendar). The rebalance hint groups rows by day for few files, and
+    adaptive execution splits a day too large for one task.
+    """
+    if table in FACT_KEYS:
+        rows.hint("rebalance", "date_id").write.mode("overwrite").partitionBy("date_id").parquet(path)
+    else:
+        rows.write.mode("overwrite").parquet(path)
 
 
-def load_tables(spark: SparkSession, raw_root: str, target_root: str, fmt: str = "parquet") -> tuple[str, str]:
+def load_tables(spark: SparkSession, raw_root: str, target_root: str) -> tuple[str, str]:
     """Validate and write all ten tables into a new run of ``target_root``, then publish it.
 
     Returns (run_id, run folder). The run folder holds one Parquet folder per
@@ -72,19 +76,10 @@ def load_tables(spark: SparkSession, raw_root: str, target_root: str, fmt: str =
     summaries = []
     staging = f"{out}/_checked"
     for table in WAREHOUSE_TABLES:
-        raw = read_raw(spark, raw_root, table, fmt)
+        raw = read_raw(spark, raw_root, table)
         checked = publish.write_part(validate_table(raw, table, loaded, staging), staging)
         table_path = f"{out}/{table}.parquet"
-        loaded_rows = checked.where(F.col("_rule").isNull()).select(*SCHEMAS[table].fieldNames())
-        writer = loaded_rows.write.mode("overwrite")
-        if table in FACT_KEYS:
-            # Facts by calendar key: reports filtered by date or year prune whole
-            # folders at run time (dynamic partition pruning through the
-            # broadcast, filtered calendar). The rebalance hint groups rows by
-            # day for few files, and adaptive execution splits a day too large
-            # for one task.
-            writer = loaded_rows.hint("rebalance", "date_id").write.mode("overwrite").partitionBy("date_id")
-        writer.parquet(table_path)
+        write_loaded(checked.where(F.col("_rule").isNull()).select(*SCHEMAS[table].fieldNames()), table, table_path)
         (checked.where(F.col("_rule").isNotNull())
          .select(F.lit(table).alias("table_name"), F.col("_rule").alias("rule"),
                  F.col("_column").alias("column_name"),
@@ -107,19 +102,20 @@ def load_tables(spark: SparkSession, raw_root: str, target_root: str, fmt: str =
     return run_id, out
 
 
-def load_warehouse(spark: SparkSession, raw_root: str, target_root: str, fmt: str = "parquet") -> DataFrame:
+def load_warehouse(spark: SparkSession, raw_root: str, target_root: str) -> DataFrame:
     """Load the raw tables into ``target_root``; per table rows read, loaded, copies, rejected."""
-    _, out = load_tables(spark, raw_root, target_root, fmt)
+    _, out = load_tables(spark, raw_root, target_root)
     return spark.read.parquet(f"{out}/{SUMMARY}")
 
 
-def replace_load(spark: SparkSession, raw_root: str, target_root: str, fmt: str = "parquet") -> DataFrame:
+def replace_load(spark: SparkSession, raw_root: str, target_root: str) -> DataFrame:
     """Replace whatever ``target_root`` published with a fresh validated load; rows written per table.
 
-    The previous version stays readable until the new one is published and
-    is no longer current afterwards; the result does not depend on it.
+    The previous version stays readable until the new one is published. It is
+    removed then if this process made it (see :func:`gymstar.sources.publish.retire_older`).
     """
-    _, out = load_tables(spark, raw_root, target_root, fmt)
+    _, out = load_tables(spark, raw_root, target_root)
+    publish.retire_older(spark, target_root)
     return spark.read.parquet(f"{out}/{SUMMARY}").select(
         "table_name", F.col("rows_loaded").alias("rows_written"))
 

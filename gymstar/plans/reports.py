@@ -16,8 +16,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from gymstar.functions.filters import Filters
-from gymstar.operators import (approx, attendance, classes, clients, duration_model, finance, kpis,
-                               olap, reads, running, stats)
+from gymstar.operators import (approx, attendance, classes, cleaning, clients, duration_model, finance, history, kpis,
+                               olap, reads, running, schedule, stats)
 from gymstar.operators import quality
 from gymstar.plans import changes, export, load, refresh
 from gymstar.session import shared_folder
@@ -606,6 +606,45 @@ def apply_member_changes(spark: SparkSession, root: str) -> DataFrame:
 APPLY_MEMBER_CHANGES_SQL = quality.APPLY_MEMBER_CHANGES_SQL
 
 
+def member_history(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return changes.member_history(spark, wh.table("members"), wh.table("member_changes"), _job_dir(spark, "member_history", root))
+
+
+MEMBER_HISTORY_SQL = history.MEMBER_HISTORY_SQL
+
+
+def visits_with_history(spark: SparkSession, root: str) -> DataFrame:
+    joined = history.visits_with_history(_wh(spark, root), member_history(spark, root))
+    return changes.publish_table(spark, joined, _job_dir(spark, "visits_with_history", root), "visits_with_history")
+
+
+VISITS_WITH_HISTORY_SQL = history.VISITS_WITH_HISTORY_SQL
+
+
+def erase_members(spark: SparkSession, root: str) -> DataFrame:
+    """Erases from the copy of the tables kept for ``root`` (the same folder on every call)."""
+    return changes.erase_members(_wh(spark, root), _job_dir(spark, "erase_members", root, fresh=False), _job_dir(spark, "erase_members_keys", root))
+
+
+ERASE_MEMBERS_SQL = changes.ERASE_MEMBERS_SQL
+
+
+def standardise_values(spark: SparkSession, root: str) -> DataFrame:
+    out = _job_dir(spark, "standardise_values", root)
+    return changes.standardise_values(_wh(spark, root), out, f"{out}/_values")
+
+
+STANDARDISE_VALUES_SQL = cleaning.STANDARDISE_VALUES_SQL
+
+
+def schedule_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return schedule.schedule_conflicts(_wh(spark, root))
+
+
+SCHEDULE_CONFLICTS_SQL = schedule.SCHEDULE_CONFLICTS_SQL
+
+
 def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return load.load_warehouse(spark, root, _job_dir(spark, "load_warehouse", root))
 

@@ -21,6 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 RUNS = "runs"
 MARKERS = "_published"
 
+# Versions that this process has published; only these may be removed again.
+_made: set[tuple[str, str]] = set()
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -41,6 +44,23 @@ def publish(spark: SparkSession, root: str, run_id: str) -> None:
     """Make run ``run_id`` the current version of ``root``."""
     path, fs = _fs(spark, f"{root.rstrip('/')}/{MARKERS}/{run_id}")
     fs.create(path, False).close()
+    _made.add((root.rstrip("/"), run_id))
+
+
+def retire_older(spark: SparkSession, root: str, keep: int = 1) -> list[str]:
+    """Remove all but the newest ``keep`` published versions, if this process made them; return the others.
+
+    What earlier processes left may still be in use elsewhere. Its folders are named
+    in the result, for whoever looks after the storage.
+    """
+    left = []
+    for run in published_runs(spark, root)[:-keep]:
+        if (root.rstrip("/"), run) in _made:
+            remove(spark, f"{root.rstrip('/')}/{MARKERS}/{run}")
+            remove(spark, run_path(root, run))
+        else:
+            left.append(run_path(root, run))
+    return left
 
 
 def write_part(df: DataFrame, folder: str) -> DataFrame:
@@ -103,12 +123,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
 
 
+def published_runs(spark: SparkSession, root: str) -> list[str]:
+    """All published runs of ``root``, oldest first."""
+    path, fs = _fs(spark, f"{root.rstrip('/')}/{MARKERS}")
+    return sorted(s.getPath().getName() for s in fs.listStatus(path)) if fs.exists(path) else []
+
+
 def current_run(spark: SparkSession, root: str) -> str | None:
     """The newest published run of ``root``, or None."""
-    path, fs = _fs(spark, f"{root.rstrip('/')}/{MARKERS}")
-    if not fs.exists(path):
-        return None
-    names = sorted(s.getPath().getName() for s in fs.listStatus(path))
+    names = published_runs(spark, root)
     return names[-1] if names else None
 
 
