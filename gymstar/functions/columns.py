@@ -69,10 +69,6 @@ def without_flags(df, keep: bool = False):
     return df if keep else df.select([c for c in df.columns if not c.startswith("g_")])
 
 
-def zero_if_null(c) -> Column:
-    return F.coalesce(col_or(c), F.lit(0))
-
-
 # Activity segments of a member, first match wins: (label, days-since-last-visit
 # test, minimum visits). The dashboard variant also sends members without any
 # dated visit to 'Nieaktywni'.

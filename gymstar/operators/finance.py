@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gymstar.functions.columns import round_half_up, year_month_label
 from gymstar.functions.filters import NO_FILTERS, Filters
+from gymstar.operators.facts import counted_visits, mean_of
 from gymstar.operators.star import with_calendar, with_members
 from gymstar.sources.warehouse import Warehouse
 
@@ -117,7 +118,7 @@ def finance_monthly(wh: Warehouse) -> DataFrame:
     p = counted_payments(wh)
     return (p.groupBy("year", "month")
              .agg(F.sum("amount").cast(MONEY_SUM).alias("total_amount"),
-                  F.avg("amount").cast("double").alias("avg_amount"),
+                  mean_of("amount").alias("avg_amount"),
                   F.count(F.lit(1)).alias("transactions")))
 
 
@@ -130,6 +131,42 @@ GROUP BY c.year, c.month
 """
 
 
+def revenue_by_room(wh: Warehouse) -> DataFrame:
+    """Each member's payments of a month shared out equally over the member's visits of that month, per room.
+
+    Payments and visits shrink to one row per member, month and room before they meet. What has no visit to fall on adds
+    up in a row without a room.
+    """
+    month = ["year", "month"]
+    member = ["client_id", *month]
+    known = wh.table("members").select("client_id")
+    paid = (counted_payments(wh).where("amount IS NOT NULL").groupBy(*member).agg(F.sum("amount").cast("double").alias("paid")).join(known, "client_id"))
+    used = (counted_visits(wh, cal_cols=month, cols=["room_id"]).groupBy(*member, "room_id").agg(F.count("*").alias("n")).join(known, "client_id"))
+    visits = used.groupBy(*member).agg(F.sum("n").alias("all_n"))
+    rates = paid.join(visits, member, "left")
+    by_room = (used.join(rates.where("all_n IS NOT NULL").select(*member, (F.col("paid") / F.col("all_n")).alias("rate")), member, "left")
+               .groupBy(*month, "room_id").agg(F.sum("n").alias("visits"), F.coalesce(F.sum(F.col("n") * F.col("rate")), F.lit(0.0)).alias("revenue")))
+    rest = (rates.where("all_n IS NULL").groupBy(*month).agg(F.sum("paid").alias("revenue"))
+            .select(*month, F.lit(None).cast("int").alias("room_id"), F.lit(0).cast("bigint").alias("visits"), "revenue"))
+    return by_room.unionByName(rest)
+
+
+REVENUE_BY_ROOM_SQL = """
+WITH v AS (SELECT DISTINCT visit_id, client_id, room_id, year, month FROM visits JOIN calendar_days USING (date_id)
+           WHERE room_id IN (SELECT room_id FROM rooms) AND client_id IN (SELECT client_id FROM members)),
+     p AS (SELECT DISTINCT payment_id, client_id, amount, year, month FROM payments JOIN calendar_days USING (date_id)
+           WHERE amount IS NOT NULL AND client_id IN (SELECT client_id FROM members)),
+     n AS (SELECT *, COUNT(*) OVER (PARTITION BY client_id, year, month) AS n FROM v),
+     parts AS (SELECT p.year, p.month, n.room_id, p.amount::DOUBLE / COALESCE(n.n, 1) AS part
+               FROM p LEFT JOIN n ON n.client_id = p.client_id AND n.year = p.year AND n.month = p.month),
+     sums AS (SELECT year, month, room_id, SUM(part) AS revenue FROM parts GROUP BY ALL)
+SELECT v.year, v.month, v.room_id, COUNT(*) AS visits, COALESCE(ANY_VALUE(s.revenue), 0) AS revenue
+FROM v LEFT JOIN sums s ON s.year = v.year AND s.month = v.month AND s.room_id = v.room_id GROUP BY v.year, v.month, v.room_id
+UNION ALL
+SELECT year, month, NULL, 0, revenue FROM sums WHERE room_id IS NULL
+"""
+
+
 def dashboard_revenue(wh: Warehouse, f: Filters = NO_FILTERS) -> DataFrame:
     """One row: revenue under gender, date and year filters (rooms never apply)."""
     p = counted_payments(wh, f, cal_cols=())

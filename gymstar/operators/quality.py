@@ -153,13 +153,14 @@ def resolve_entry_dates(entries: DataFrame, calendar: DataFrame, date_col: str =
     calendar day, which validation then rejects as an unknown or missing date);
     ``entered_at`` combines the date with the 'HH:mm[:ss]' time.
     """
-    days = F.broadcast(calendar.select(F.col("full_date").alias(date_col), "date_id"))
-    stamp = F.to_timestamp_ntz(F.concat_ws(" ", F.col(date_col).cast("string"), F.col(time_col)))
+    days = F.broadcast(calendar.groupBy(F.col("full_date").alias(date_col)).agg(F.min("date_id").alias("date_id")))
+    stamp = F.concat(F.col(date_col).cast("string"), F.lit(" "), F.col(time_col)).try_cast("timestamp_ntz")
     return entries.join(days, date_col, "left").withColumn("entered_at", stamp)
 
 
 # Validated appends.
 
+LONGEST_STAY = 480
 VISIT_REASONS = ("missing_value", "bad_duration", "unknown_client", "unknown_room", "unknown_date")
 
 
@@ -194,6 +195,21 @@ SELECT visit_id, reason IS NULL AS accepted, reason FROM (
 """
 
 
+def validate_entries(entries: DataFrame, members: DataFrame, rooms: DataFrame, calendar: DataFrame, folder: str) -> DataFrame:
+    """Visits entered by hand (visit_id, client_id, room_id, duration_min, visit_date, visit_time) with date key and verdict.
+
+    The entry form allows stays of up to ``LONGEST_STAY`` minutes. ``reason`` is the first of ``VISIT_REASONS`` that applies.
+    """
+    e = resolve_entry_dates(entries, calendar)
+    for fk, parent, flag in zip(RULES["visits"].fks, (members, calendar, rooms), ("_no_client", "_no_date", "_no_room")):
+        e = flag_unknown(e, fk, parent, flag, folder)
+    missing = F.col("client_id").isNull() | F.col("room_id").isNull() | F.col("duration_min").isNull() | F.col("visit_date").isNull()
+    reason = (F.when(missing, "missing_value").when(~F.col("duration_min").between(1, LONGEST_STAY), "bad_duration")
+               .when(F.col("_no_client"), "unknown_client").when(F.col("_no_room"), "unknown_room")
+               .when(F.col("date_id").isNull(), "unknown_date"))
+    return e.select(*SCHEMAS["visits"].fieldNames(), reason.alias("reason"), reason.isNull().alias("accepted"))
+
+
 def validate_members(batch: DataFrame, addresses: DataFrame, folder: str) -> DataFrame:
     """Each member row with ``accepted`` and the first failing ``reason``."""
     b = flag_unknown(batch.distinct(), RULES["members"].fks[0], addresses, "_no_address", folder)

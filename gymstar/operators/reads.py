@@ -3,11 +3,15 @@ filter choices, the member pick-list and table row counts.
 
 Pages are ordered by the table key (a page without an order is not a page)
 and cut with ``orderBy().offset().limit()``, which Spark runs as a top-k per
-task; only ``skip + limit`` rows per task ever leave the scan.
+task; only ``skip + limit`` rows per task ever leave the scan. For pages far down,
+row counts per key range first tell where the page begins, and only that range is sorted.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +20,8 @@ from gymstar.schema import ALL_TABLES, SCHEMAS
 from gymstar.sources.warehouse import Warehouse
 
 MAX_PAGE = 1000
+SORTED_ROWS = 20_000  # most rows that are sorted for a page without looking for its range
+KEY_RANGES = 10_000
 
 
 def _check_page(skip: int, limit: int) -> None:
@@ -25,6 +31,27 @@ def _check_page(skip: int, limit: int) -> None:
         raise ValueError(f"limit must be an integer in 1..{MAX_PAGE}, got {limit!r}")
 
 
+def rows_in_key_order(rows: DataFrame, key: str, skip: int, limit: int) -> DataFrame:
+    """Positions skip + 1 to skip + limit of ``rows`` in order of ``key``, a whole number that is never null."""
+    if skip + limit > SORTED_ROWS:
+        low, high = rows.agg(F.min(key), F.max(key)).first()
+        found = None
+        while low is not None and (found is None or found > SORTED_ROWS and low < high):
+            width = (high - low) // KEY_RANGES + 1
+            counts = (rows.where(F.col(key).between(low, high)).groupBy(F.floor((F.col(key) - low) / width).alias("range"))
+                      .count().orderBy("range").collect())  # at most KEY_RANGES rows
+            ends = list(accumulate(r["count"] for r in counts))
+            first, last = bisect_right(ends, skip), bisect_left(ends, skip + limit)
+            if first == len(counts):
+                return rows.limit(0)  # the page lies beyond the last row
+            last = min(last, len(counts) - 1)
+            before = ends[first] - counts[first]["count"]
+            skip, found = skip - before, ends[last] - before
+            low, high = low + counts[first]["range"] * width, min(high, low + (counts[last]["range"] + 1) * width - 1)
+        rows = rows.where(F.col(key).between(low, high))
+    return rows.orderBy(key).offset(skip).limit(limit)
+
+
 def page_table(wh: Warehouse, table: str, skip: int = 0, limit: int = 100, **equal_to) -> DataFrame:
     """One page of any table's distinct rows in key order, with optional equality filters."""
     from gymstar.schema import RULES
@@ -34,7 +61,7 @@ def page_table(wh: Warehouse, table: str, skip: int = 0, limit: int = 100, **equ
     for col, value in equal_to.items():
         if value is not None:
             df = df.filter(F.col(col) == F.lit(value))
-    return df.distinct().orderBy(RULES[table].key).offset(skip).limit(limit)
+    return rows_in_key_order(df.distinct(), RULES[table].key, skip, limit)
 
 
 def _with_address(page: DataFrame, wh: Warehouse) -> DataFrame:
@@ -100,7 +127,7 @@ def page_visits(wh: Warehouse, client_id: int | None = None, skip: int = 0, limi
     v = wh.table("visits")
     if client_id is not None:
         v = v.filter(F.col("client_id") == F.lit(client_id))
-    return wh.unique(v).orderBy("visit_id").offset(skip).limit(limit)
+    return rows_in_key_order(wh.unique(v), "visit_id", skip, limit)
 
 
 def page_visits_sql(client_id: int | None = None, skip: int = 0, limit: int = 100) -> str:
@@ -117,7 +144,7 @@ def page_class_sessions(wh: Warehouse, trainer_id: int | None = None, class_id:
         s = s.filter(F.col("trainer_id") == F.lit(trainer_id))
     if class_id is not None:
         s = s.filter(F.col("class_id") == F.lit(class_id))
-    return wh.unique(s).orderBy("participation_id").offset(skip).limit(limit)
+    return rows_in_key_order(wh.unique(s), "participation_id", skip, limit)
 
 
 def page_class_sessions_sql(trainer_id=None, class_id=None, skip: int = 0, limit: int = 100) -> str:

@@ -54,13 +54,3 @@ def with_members(df: DataFrame, wh: Warehouse, cols: Sequence[str] = (),
     """
     members = f.members(wh.table("members")).select("client_id", *cols)
     return df.join(members, "client_id", how)
-
-
-def day_of(wh: Warehouse, year: int, month: int | None = None, day: int | None = None) -> DataFrame:
-    """Calendar rows of one year, month or day."""
-    cal = wh.table("calendar_days").filter(F.col("year") == F.lit(year))
-    if month is not None:
-        cal = cal.filter(F.col("month") == F.lit(month))
-    if day is not None:
-        cal = cal.filter(F.col("day") == F.lit(day))
-    return cal

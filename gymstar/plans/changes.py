@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gymstar.operators import cleaning, history, quality
+from gymstar.operators import cleaning, duplicates, history, quality
 from gymstar.schema import RULES, SCHEMAS
 from gymstar.sources import publish
 from gymstar.sources.warehouse import Warehouse
@@ -54,6 +54,17 @@ def append_visits_validated(batch: DataFrame, members: DataFrame, rooms: DataFra
     return _append_checked(checked, "visits", fact_path, quarantine_path)
 
 
+def register_visits(entries: DataFrame, members: DataFrame, rooms: DataFrame, calendar: DataFrame,
+                    fact_path: str, quarantine_path: str, work_dir: str) -> DataFrame:
+    """Append visits entered by date and time of day to the fact, quarantine impossible ones; return the verdicts.
+
+    Repeatable like the append of visits; days are never added to the calendar.
+    """
+    checked = publish.write_part(quality.validate_entries(entries, members, rooms, calendar, f"{work_dir}/_keys"), f"{work_dir}/_verdicts")
+    _append_checked(checked, "visits", fact_path, quarantine_path)
+    return checked.select("visit_id", "date_id", "entered_at", "accepted", "reason")
+
+
 def append_members_validated(batch: DataFrame, addresses: DataFrame, dim_path: str,
                              quarantine_path: str, work_dir: str) -> DataFrame:
     """Append the accepted member rows to the dimension, quarantine the rest; return verdicts.
@@ -115,6 +126,13 @@ def standardise_values(wh: Warehouse, target_root: str, work_dir: str) -> DataFr
     return report
 
 
+def merge_duplicate_members(wh: Warehouse, target_root: str, work_dir: str) -> DataFrame:
+    """Publish members and facts with one registration per person; return the registrations given up and what moved."""
+    moves = publish.write_part(duplicates.given_up(wh.table("members")), work_dir)
+    publish_tables(wh.spark, duplicates.merged_tables(wh, moves), target_root)
+    return duplicates.moved_facts(wh, moves)
+
+
 ERASED_TABLES = ("members", "visits", "class_sessions", "payments", "member_changes")
 
 

@@ -16,10 +16,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from gymstar.functions.columns import without_flags
 from gymstar.functions.filters import NO_FILTERS, Filters
 from gymstar.operators import (attendance, classes, clients, finance, kpis, olap, stats)
-from gymstar.plans.export import write_csv
+from gymstar.plans.export import read_csv, write_csv
 from gymstar.sources import publish
 from gymstar.sources.warehouse import Warehouse
 
@@ -29,6 +31,28 @@ DOWNLOADS = ("monthly_revenue", "attendance_by_month", "class_satisfaction", "tr
              "rollup_room_attendance", "cube_payments", "grouping_sets_revenue")
 
 
+REPORT_DOWNLOADS = ("attendance_by_month", "attendance_by_weekday", "sessions_by_specialisation", "trainer_performance",
+                    "rollup_revenue", "rollup_room_attendance", "cube_gender_weekday", "cube_payments",
+                    "grouping_sets_participation", "grouping_sets_revenue")
+
+
+def export_report_csv(wh: Warehouse, out_root: str, f: Filters = NO_FILTERS, show_flags: bool = False) -> DataFrame:
+    """Write the dashboard's downloads as CSV into a new folder below ``out_root``; rows and columns written per result.
+
+    Subtotal flags are left out unless ``show_flags``. Every call computes and writes anew.
+    """
+    folder = f"{out_root.rstrip('/')}/{publish.new_run_id()}"
+    wh = wh.with_unique_facts(f"{folder}/_facts")
+    results = dashboard_results(wh, f, dt.date.today())  # none of the downloads depends on the day
+    written = []
+    for name in REPORT_DOWNLOADS:
+        result = without_flags(results[name](), show_flags)
+        write_csv(result, f"{folder}/{name}")
+        rows = read_csv(wh.spark, f"{folder}/{name}", T.StructType([T.StructField(c, T.StringType()) for c in result.columns]))
+        written.append((name, rows.count(), len(result.columns)))
+    return wh.spark.createDataFrame(written, "result_name string, rows_written long, column_count int")
+
+
 def dashboard_results(wh: Warehouse, f: Filters, as_of: dt.date) -> dict[str, Callable[[], DataFrame]]:
     return {
         "dashboard_kpis": lambda: kpis.dashboard_kpis(wh, f),

@@ -16,12 +16,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from gymstar.functions.filters import Filters
-from gymstar.operators import (approx, attendance, classes, cleaning, clients, duration_model, finance, history, kpis,
+from gymstar.operators import (approx, attendance, churn, classes, cleaning, clients, demand, duration_model, finance, history, kpis,
                                olap, reads, running, schedule, stats)
 from gymstar.operators import quality
 from gymstar.plans import changes, export, load, refresh
 from gymstar.session import shared_folder
-from gymstar.sources import publish
+from gymstar.sources import calendar, publish
 from gymstar.streaming import jobs as streams
 from gymstar.sources.warehouse import Warehouse
 
@@ -38,6 +38,9 @@ DRILL_LABEL = "2024-02"
 PAGE_CLIENT, PAGE_SKIP, PAGE_LIMIT = 100008, 100, 1000
 PAGE_TRAINER = 205
 LOOKUP_CLIENT = 100008
+CALENDAR_SPAN = (dt.date(2023, 1, 1), dt.date(2027, 12, 31))
+MIGRATION_DAYS = (dt.date(2025, 7, 1), dt.date(2026, 1, 1))
+SCORING_DAY = dt.date(2025, 10, 31)
 NO_FILTERS = Filters()
 
 
@@ -638,6 +641,40 @@ def standardise_values(spark: SparkSession, root: str) -> DataFrame:
 STANDARDISE_VALUES_SQL = cleaning.STANDARDISE_VALUES_SQL
 
 
+def extend_calendar(spark: SparkSession, root: str) -> DataFrame:
+    extended = calendar.extend_calendar(_wh(spark, root).table("calendar_days"), *CALENDAR_SPAN)
+    return changes.publish_table(spark, extended, _job_dir(spark, "extend_calendar", root), "calendar_days")
+
+
+EXTEND_CALENDAR_SQL = calendar.extend_calendar_sql(*map(str, CALENDAR_SPAN))
+
+
+def segment_migration(spark: SparkSession, root: str) -> DataFrame:
+    return clients.segment_migration(_wh(spark, root), *MIGRATION_DAYS)
+
+
+SEGMENT_MIGRATION_SQL = clients.segment_migration_sql(*map(str, MIGRATION_DAYS))
+
+
+def export_report_csv(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.export_report_csv(_wh(spark, root), _job_dir(spark, "export_report_csv", root))
+
+
+def churn_risk(spark: SparkSession, root: str) -> DataFrame:
+    return churn.churn_risk(_wh(spark, root), SCORING_DAY, _job_dir(spark, "churn_risk", root))
+
+
+def room_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return demand.room_demand_forecast(_wh(spark, root), SCORING_DAY, _job_dir(spark, "room_demand", root))
+
+
+def revenue_by_room(spark: SparkSession, root: str) -> DataFrame:
+    return finance.revenue_by_room(_wh(spark, root))
+
+
+REVENUE_BY_ROOM_SQL = finance.REVENUE_BY_ROOM_SQL
+
+
 def schedule_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return schedule.schedule_conflicts(_wh(spark, root))
 
