@@ -9,7 +9,7 @@ row counts per key range first tell where the page begins, and only that range i
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
+from bisect import bisect_right
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -31,24 +31,39 @@ def _check_page(skip: int, limit: int) -> None:
         raise ValueError(f"limit must be an integer in 1..{MAX_PAGE}, got {limit!r}")
 
 
+def _range_around(rows: DataFrame, key: str, position: int) -> tuple[int, int, int] | None:
+    """A narrow range of keys (least, greatest) that holds the row at ``position``, and the number of rows before it.
+
+    Each pass counts the rows of ``KEY_RANGES`` equal ranges and goes on in the one with the position. None if there are not so many rows.
+    """
+    low, high = rows.agg(F.min(key), F.max(key)).first()
+    before, found, width = 0, SORTED_ROWS + 1, 2
+    while low is not None and found > SORTED_ROWS and width > 1:
+        width = (high - low) // KEY_RANGES + 1
+        counts = (rows.where(F.col(key).between(low, high)).groupBy(F.floor((F.col(key) - low) / width).alias("range"))
+                  .count().orderBy("range").collect())  # at most KEY_RANGES rows
+        ends = list(accumulate(r["count"] for r in counts))
+        at = bisect_right(ends, position - before)
+        if at == len(counts):
+            return None
+        found = counts[at]["count"]
+        before += ends[at] - found
+        low += counts[at]["range"] * width
+        high = min(high, low + width - 1)
+    return None if low is None else (low, high, before)
+
+
 def rows_in_key_order(rows: DataFrame, key: str, skip: int, limit: int) -> DataFrame:
     """Positions skip + 1 to skip + limit of ``rows`` in order of ``key``, a whole number that is never null."""
     if skip + limit > SORTED_ROWS:
-        low, high = rows.agg(F.min(key), F.max(key)).first()
-        found = None
-        while low is not None and (found is None or found > SORTED_ROWS and low < high):
-            width = (high - low) // KEY_RANGES + 1
-            counts = (rows.where(F.col(key).between(low, high)).groupBy(F.floor((F.col(key) - low) / width).alias("range"))
-                      .count().orderBy("range").collect())  # at most KEY_RANGES rows
-            ends = list(accumulate(r["count"] for r in counts))
-            first, last = bisect_right(ends, skip), bisect_left(ends, skip + limit)
-            if first == len(counts):
-                return rows.limit(0)  # the page lies beyond the last row
-            last = min(last, len(counts) - 1)
-            before = ends[first] - counts[first]["count"]
-            skip, found = skip - before, ends[last] - before
-            low, high = low + counts[first]["range"] * width, min(high, low + (counts[last]["range"] + 1) * width - 1)
-        rows = rows.where(F.col(key).between(low, high))
+        first = _range_around(rows, key, skip)
+        if first is None:
+            return rows.limit(0)  # the page lies beyond the last row
+        last = _range_around(rows, key, skip + limit - 1)
+        rows = rows.where(F.col(key) >= first[0])
+        if last is not None:
+            rows = rows.where(F.col(key) <= last[1])
+        skip -= first[2]
     return rows.orderBy(key).offset(skip).limit(limit)
 
 

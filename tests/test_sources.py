@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fixtures import ROOMS, warehouse
 from gymstar import Warehouse
 from gymstar.operators import quality, reads
-from gymstar.plans import export, load
+from gymstar.plans import delivery, export, load
 from gymstar.sources.calendar import build_calendar
 
 
@@ -22,9 +22,9 @@ def test_calendar_build_reproduces_the_calendar_table(spark, sf_dir):
 def test_csv_export_then_csv_load_equals_parquet_load(spark, scratch):
     small = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     export.export_tables_csv(Warehouse(spark, small), f"{scratch}/csv").collect()
-    from_csv = load.load_warehouse(spark, f"{scratch}/csv", f"{scratch}/wh_csv", fmt="csv")
-    from_parquet = load.load_warehouse(spark, small, f"{scratch}/wh_parquet")
-    assert sorted(from_csv.collect()) == sorted(from_parquet.collect())
+    from_csv = delivery.load_delivery(spark, f"{scratch}/csv", f"{scratch}/wh_csv").drop("rows_unreadable").collect()
+    from_parquet = load.load_warehouse(spark, small, f"{scratch}/wh_parquet").collect()
+    assert sorted(map(tuple, from_csv)) == sorted(map(tuple, from_parquet))
 
 
 def test_entry_dates_resolve_through_the_calendar(spark):
