@@ -1,10 +1,10 @@
 """Language-model scores from a log-frequency Bloom filter of n-gram counts.
 
 Counts of words and word pairs are rounded to levels that grow by about the square root of
-two. A filter of fixed size holds each n-gram once for every level up to its own,
-so probing level after level until one is absent recovers the count. The filter goes
-to every worker, and the probability of a word mixes its share after the word before with its
-share of all text.
+two. The filter holds each n-gram once for every level up to its own, so probing level after level
+until one is absent recovers the count. It grows with the n-grams and goes to every worker in parts
+of bounded size, of which a worker opens one at a time. The probability of a word mixes its share
+after the word before with its share of all text.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +24,9 @@ from gymstar.llm.common import cut_lineage, scratch_folder
 
 # Lowest count of each level: 1, 2, 3, 4, 6, 8, 12, ...
 LEVELS = np.array([1, *(n for i in range(1, 62) for n in (2 ** i, 3 * 2 ** (i - 1)))])
-SEGMENTS, SEGMENT_BITS, PROBES = 256, 1 << 21, 8
-CAPACITY = int(SEGMENTS * SEGMENT_BITS * np.log(2) / PROBES)  # entries at which half of the bits are set
+SEGMENT_BITS, PROBES = 1 << 21, 8
+SEGMENT_ENTRIES = int(SEGMENT_BITS * np.log(2) / PROBES)  # at which half of a segment's bits are set
+PART_SEGMENTS = 384  # 96 MB
 PAIR_WEIGHT = 0.2
 FREQUENT_WORDS = 500_000
 CHARS_AT_ONCE = 4_000_000
@@ -113,23 +115,16 @@ def frequent_words(words: DataFrame) -> tuple[int, int, pa.Table]:
     return (sum(r["tokens"] for r in levels), sum(r["distinct"] for r in levels), words.where(F.col("n") >= F.lit(least)).toArrow())
 
 
-def build_filter(counts: DataFrame) -> np.ndarray:
-    """The filter as bytes, one row per segment, from (pair, key, n).
+def write_filter(counts: DataFrame, path: str) -> int:
+    """Write the filter of all n-grams of ``counts`` (key, n) as rows (segment, bits); return the number of segments.
 
-    Words enter first, then pairs, each from the most frequent down, as long as
-    the filter has room; this cut depends on the counts alone. Segments are built where their keys are.
+    It follows the number of entries. Segments are built where their keys are.
     """
-    levelled = counts.withColumn("level", level_of(F.col("n")))
-    sizes = sorted((r["pair"], -r["level"], r["count"]) for r in levelled.groupBy("pair", "level").count().collect())
-    room, least = CAPACITY, {False: len(LEVELS) + 1, True: len(LEVELS) + 1}
-    for pair, level, n in sizes:
-        room += level * n
-        if room < 0:
-            break
-        least[pair] = -level
+    levelled = counts.select("key", level_of(F.col("n")).alias("level"))
+    segments = -(-(levelled.agg(F.sum("level")).first()[0] or 1) // SEGMENT_ENTRIES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segments: dict[int, np.ndarray] = {}
+        filled: dict[int, np.ndarray] = {}
         with np.errstate(over="ignore"):
             for batch in batches:
                 segment, keys, levels = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
@@ -139,61 +134,88 @@ def build_filter(counts: DataFrame) -> np.ndarray:
                 order = np.argsort(spread, kind="stable")
                 cuts = np.flatnonzero(np.diff(spread[order])) + 1
                 for rows in np.split(order, cuts) if len(order) else []:
-                    bits = segments.setdefault(int(spread[rows[0]]), np.zeros(SEGMENT_BITS, bool))
+                    bits = filled.setdefault(int(spread[rows[0]]), np.zeros(SEGMENT_BITS, bool))
                     first, step = _steps(keys[rows], level[rows])
                     for probe in range(PROBES):
                         bits[(first + step * np.uint64(probe)) & np.uint64(SEGMENT_BITS - 1)] = True
-        yield pa.RecordBatch.from_arrays([pa.array(list(segments), pa.int32()),
-                                          pa.array([np.packbits(b).tobytes() for b in segments.values()], pa.binary())],
+        yield pa.RecordBatch.from_arrays([pa.array(list(filled), pa.int32()),
+                                          pa.array([np.packbits(b).tobytes() for b in filled.values()], pa.binary())],
                                          ["segment", "bits"])
 
-    kept = levelled.where(F.when(F.col("pair"), F.col("level") >= least[True]).otherwise(F.col("level") >= least[False]))
-    rows = (kept.select(F.shiftrightunsigned("key", 56).cast("int").alias("segment"), "key", "level")
-            .repartition(SEGMENTS // 4, "segment").mapInArrow(run, "segment int, bits binary").toLocalIterator())
-    table = np.zeros((SEGMENTS, SEGMENT_BITS // 8), np.uint8)
-    for r in rows:
-        table[r["segment"]] = np.frombuffer(r["bits"], np.uint8)
-    return table
+    segment = F.shiftright(F.shiftrightunsigned("key", 32) * segments, 32).cast("int")
+    (levelled.select(segment.alias("segment"), "key", "level").repartition(max(8, segments // 4), "segment")
+     .mapInArrow(run, "segment int, bits binary").write.parquet(path))
+    return segments
+
+
+def filter_parts(filter_rows: DataFrame, segments: int) -> list[Broadcast]:
+    """The written filter, sent to the workers in parts of ``PART_SEGMENTS``; the driver holds one at a time."""
+    parts = []
+    for first in range(0, segments, PART_SEGMENTS):
+        table = np.zeros((min(PART_SEGMENTS, segments - first), SEGMENT_BITS // 8), np.uint8)
+        own = filter_rows.where(F.col("segment").between(first, first + len(table) - 1)).coalesce(4)
+        for r in own.toLocalIterator():
+            table[r["segment"] - first] = np.frombuffer(r["bits"], np.uint8)
+        parts.append(filter_rows.sparkSession.sparkContext.broadcast(table))
+        vars(parts[-1]).pop("_value", None)  # the copy in the driver's memory; workers read what was sent
+    return parts
+
+
+def _levels_in(table: np.ndarray, keys: np.ndarray, segment: np.ndarray) -> np.ndarray:
+    found, at = np.zeros(len(keys), np.int64), np.arange(len(keys))
+    flat = table.ravel()
+    level = 0
+    while len(at):
+        level += 1
+        first, step = _steps(keys[at], level)
+        base = segment[at] * np.uint64(SEGMENT_BITS)
+        for probe in range(PROBES):
+            bit = base + ((first + step * np.uint64(probe)) & np.uint64(SEGMENT_BITS - 1))
+            there = (flat[bit >> np.uint64(3)] << (bit & np.uint64(7)).astype(np.uint8)) & 128 > 0
+            at, base, first, step = at[there], base[there], first[there], step[there]
+        found[at] = level
+    return found
 
 
 @dataclass
 class LanguageModel:
-    table: np.ndarray
+    parts: list[Broadcast]
+    segments: int  # of all parts
+    part_segments: int
     tokens: int
     distinct: int
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """Level of each key's count (0: not in the filter)."""
-        found, at = np.zeros(len(keys), np.int64), np.arange(len(keys))
-        flat = self.table.ravel()
-        level = 0
-        while len(at):
-            level += 1
-            first, step = _steps(keys[at], level)
-            base = (keys[at] >> np.uint64(56)) * np.uint64(SEGMENT_BITS)
-            for probe in range(PROBES):
-                bit = base + ((first + step * np.uint64(probe)) & np.uint64(SEGMENT_BITS - 1))
-                there = (flat[bit >> np.uint64(3)] << (bit & np.uint64(7)).astype(np.uint8)) & 128 > 0
-                at, base, first, step = at[there], base[there], first[there], step[there]
-            found[at] = level
+        segment = ((keys >> np.uint64(32)) * np.uint64(self.segments)) >> np.uint64(32)
+        if len(self.parts) == 1:
+            return _levels_in(self.parts[0].value, keys, segment)
+        found = np.zeros(len(keys), np.int64)
+        for i, part in enumerate(self.parts):
+            here = np.flatnonzero(segment // np.uint64(self.part_segments) == i)
+            if len(here):
+                found[here] = _levels_in(part.value, keys[here], segment[here] - np.uint64(i * self.part_segments))
+                vars(part).pop("_value", None)  # read again from the worker's disk when needed
         return found
 
     def log_probabilities(self, keys: np.ndarray, distinct: np.ndarray, at: np.ndarray) -> np.ndarray:
         """log10 P(token | token before) for texts one after another, where keys = distinct[at].
 
-        A pair is looked up if both of its words are known, and counts no more often than they do.
+        A pair is looked up if both of its words are known, and counts no more often than they do. After an
+        unknown word only the token's share of all text matters.
         """
         low = np.concatenate([[0], LEVELS]).astype(float)
         high = np.concatenate([[0], LEVELS[1:] - 1, LEVELS[-1:]]).astype(float)
-        level = self.levels(distinct)[at]
-        count = (low[level] + high[level]) / 2
-        before = np.concatenate([[self.levels(np.array([END], np.uint64))[0]], level[:-1]])
+        usual = (low + high) / 2
+        level = self.levels(np.append(distinct, np.uint64(END)))
+        count, before = usual[level[at]], usual[np.append(level[-1], level[at][:-1])]
         share = (count + 0.5) / (self.tokens + 0.5 * (self.distinct + 1))
-        both = np.flatnonzero((level > 0) & (before > 0))
-        pairs = pair_keys(history(keys)[both], keys[both])
+        both = np.flatnonzero((count > 0) & (before > 0))
+        pairs, place = np.unique(pair_keys(history(keys)[both], keys[both]), return_inverse=True)
         together = np.zeros(len(keys))
-        together[both] = np.minimum(low[np.minimum(self.levels(pairs), level[both])], low[before[both]])
-        return np.log10((1 - PAIR_WEIGHT) * share + PAIR_WEIGHT * together / np.maximum(high[before], 1))
+        together[both] = np.minimum(usual[self.levels(pairs)][place], np.minimum(count[both], before[both]))
+        mixed_share = (1 - PAIR_WEIGHT) * share + PAIR_WEIGHT * together / np.maximum(before, 1)
+        return np.log10(np.where(before > 0, mixed_share, share))
 
 
 def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
@@ -216,12 +238,14 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
         tokens, distinct_tokens, top = frequent_words(words)
         top_keys = top["key"].to_numpy().view(np.uint64)
         order = np.argsort(top_keys)
-        sent = spark.sparkContext.broadcast((LanguageModel(build_filter(counts), tokens, distinct_tokens),
-                                             top_keys[order], top["n"].to_numpy()[order]))
+        segments = write_filter(counts, f"{folder}/filter")
+        model = LanguageModel(filter_parts(spark.read.schema("segment int, bits binary").parquet(f"{folder}/filter"), segments),
+                              segments, PART_SEGMENTS, tokens, distinct_tokens)
+        sent = spark.sparkContext.broadcast((top_keys[order], top["n"].to_numpy()[order]))
         below = tokens + 0.5 * (distinct_tokens + 1)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            model, top_keys, top_counts = sent.value
+            top_keys, top_counts = sent.value
             with np.errstate(over="ignore"):
                 for batch in batches:
                     for part in _portions(batch, 1):
