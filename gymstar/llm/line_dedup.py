@@ -6,9 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
+
+def line_key(line: Column) -> Column:
+    """A 64-bit key of the line; white space around it doesn't count."""
+    return F.xxhash64(F.btrim(line, F.lit(WHITE_SPACE)))
+
+
 def line_keys(text: Column) -> Column:
-    """A 64-bit key for every line of ``text``; white space around a line doesn't count."""
-    return F.transform(F.split(text, "\n"), lambda line: F.xxhash64(F.trim(line)))
+    return F.transform(F.split(text, "\n"), line_key)
 
 
 def boilerplate_lines(docs: DataFrame, host: str = "source", ratio: float = 0.05, min_pages: int = 5) -> DataFrame:
@@ -41,13 +48,13 @@ def drop_boilerplate_lines(docs: DataFrame, host: str = "source", ratio: float =
     lines stay. A column named dropped_lines is replaced. Spark broadcasts the line lists if they are
     small, and otherwise splits the pages of a large host over several tasks.
     """
-    found = boilerplate_lines(docs, host, ratio, min_pages).select(
-        F.col("host").alias("_host"), F.col("lines").alias("_lines"))
-    joined = docs.drop("dropped_lines").join(found, F.col(host).eqNullSafe(F.col("_host")), "left")
-    kept = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("_lines", F.xxhash64(F.trim(line))))
-    hit = F.col("_lines").isNotNull() & F.arrays_overlap(line_keys(F.col("text")), F.col("_lines"))
+    found = boilerplate_lines(docs, host, ratio, min_pages).select(F.col("host").alias("_host"), F.col("lines").alias("_lines"))
+    # The whole row in one column, so that none of its names can meet a helper's.
+    joined = docs.drop("dropped_lines").select(F.struct("*").alias("_row")).join(found, F.col(f"_row.{host}").eqNullSafe(F.col("_host")), "left")
+    text = F.col("_row.text")
+    kept = F.filter(F.split(text, "\n"), lambda line: ~F.array_contains("_lines", line_key(line)))
+    hit = F.col("_lines").isNotNull() & F.arrays_overlap(line_keys(text), F.col("_lines"))
     return (joined.withColumn("_kept", F.when(hit, kept))
-            .withColumn("dropped_lines", F.when(F.col("_kept").isNull(), F.lit(0))
-                        .otherwise(F.size(F.split("text", "\n")) - F.size("_kept")))
-            .withColumn("text", F.when(F.col("_kept").isNull(), F.col("text")).otherwise(F.array_join("_kept", "\n")))
-            .drop("_host", "_lines", "_kept"))
+            .withColumn("dropped_lines", F.when(F.col("_kept").isNull(), F.lit(0)).otherwise(F.size(F.split(text, "\n")) - F.size("_kept")))
+            .withColumn("_row", F.col("_row").withField("text", F.when(F.col("_kept").isNull(), text).otherwise(F.array_join("_kept", "\n"))))
+            .select("_row.*", "dropped_lines"))
