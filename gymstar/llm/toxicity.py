@@ -131,8 +131,10 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 60, rate: float = 1
     for text in texts:
         words = [*map(sys.intern, text.split())]  # equal words share their memory
         marks = np.array([not telling.isdisjoint((w, *beginnings(w))) for w in map(core, words)], float)
+        # Every piece with a telling word, and one other from anywhere in the text.
+        other = zlib.crc32(text.encode("utf-8", "replace")) % max(1, -(-len(words) // PIECE)) * PIECE
         for i in range(0, len(words), PIECE):
-            if i == 0 or marks[i:i + PIECE].any():
+            if i == other or marks[i:i + PIECE].any():
                 sequences.append(words[i:i + PIECE])
                 tags.append(marks[i:i + PIECE])
     lengths = np.array([len(s) for s in sequences if s], int)
