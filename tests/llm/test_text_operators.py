@@ -82,6 +82,14 @@ def test_line_dedup_drops_only_common_lines(spark, empty):
     assert line_dedup.drop_boilerplate_lines(empty).count() == 0
 
 
+def test_line_dedup_keeps_blank_lines_and_odd_columns(spark):
+    rows = [(i, f"page {i}\r\n\r\n\t\r\nshared line\r\nend of {i}", "s", "a", "b") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _lines string, _row string")
+    out = line_dedup.drop_boilerplate_lines(docs)
+    assert out.columns == [*docs.columns, "dropped_lines"]
+    assert {r["doc_id"]: r["text"] for r in out.collect()} == {i: f"page {i}\r\n\r\n\t\r\nend of {i}" for i in range(20)}
+
+
 def test_line_dedup_counts_copies_of_a_page_once(spark):
     copied = "first line\nsecond line"
     rows = [(i, copied if i < 50 else f"own {i}\nSubscribe now", "a", "", "") for i in range(100)]
@@ -141,6 +149,14 @@ def test_quality_verdict_spares_good_text_that_is_rare_among_trusted(spark):
     assert sum(i < 400 for i in kept) >= 396 and sum(1000 <= i < 2000 for i in kept) == 300 and max(kept) < 2000
 
 
+def test_quality_verdict_on_languages_with_few_trusted_texts(spark):
+    rows = [(i, made_up(60, i), "", "", "", "y" if i < 4 else "x") for i in range(200)]
+    rows += [(1000 + i, " ".join(w + "%%%" for w in made_up(60, i).split()), "", "", "", "y") for i in range(50)]
+    docs = spark.createDataFrame(rows, DOCS + ", lang string")
+    kept = [r["doc_id"] for r in quality_rules.keep_good(docs, docs.where("doc_id < 1000").select("doc_id"), "lang").collect()]
+    assert max(kept) < 1000 and len(kept) >= 190 and len({0, 1, 2, 3} & set(kept)) >= 3
+
+
 def test_pieces_equal_the_library(docs, texts, empty):
     import sentencepiece
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -225,6 +241,33 @@ def test_language_model_knows_pairs_seen_once(spark):
     assert score[2] > score[3] + 0.01
 
 
+def test_language_model_keeps_every_pair_and_parts_change_nothing(spark, monkeypatch):
+    texts = [made_up(4000, s) for s in range(40, 44)]
+    rows = spark.createDataFrame([(i, t, "", "", "") for i, t in enumerate(texts * 2)], DOCS).repartition(3).cache()
+    scores = lambda: {r["doc_id"]: r["score"] for r in language_model.score_documents(rows, F.col("doc_id") < 3).collect()}
+    monkeypatch.setattr(language_model, "SEGMENT_ENTRIES", 1400)
+    whole = scores()
+    monkeypatch.setattr(language_model, "PART_SEGMENTS", 4)
+    assert scores() == whole
+    assert whole[4] == whole[0] > whole[3] + 100  # learnt texts against one that was not
+
+
+def test_probabilities_after_any_word_add_up_to_one(spark, scratch):
+    r = random.Random(4)
+    names = [f"w{i}" for i in range(12)]
+    text = " ".join(r.choices(names, range(1, 13), k=8000))
+    counts = language_model.ngram_counts(spark.createDataFrame([(text,)], "text string")).cache()
+    segments = language_model.write_filter(counts, f"{scratch}/filter")
+    model = language_model.LanguageModel(language_model.filter_parts(spark.read.parquet(f"{scratch}/filter"), segments), segments, segments, 8001, 13)
+    known, _ = language_model.token_keys([" ".join(names).encode()])
+    unknown, _ = language_model.token_keys([b"never"])
+    for before in (*known, unknown[0]):
+        keys = np.array([k for after in known for k in (before, after)], np.uint64)
+        distinct, at = np.unique(keys, return_inverse=True)
+        with np.errstate(over="ignore"):
+            assert (10 ** model.log_probabilities(keys, distinct, at)[1::2]).sum() == pytest.approx(1, abs=0.1)  # counts are rounded to levels
+
+
 def test_count_levels_follow_their_lowest_counts(spark):
     low = language_model.LEVELS[:120]
     counts = sorted({int(n) + d for n in low for d in (-1, 0, 1)} - {0})
