@@ -26,7 +26,7 @@ from gymstar.llm.common import cut_lineage, scratch_folder
 LEVELS = np.array([1, *(n for i in range(1, 62) for n in (2 ** i, 3 * 2 ** (i - 1)))])
 SEGMENT_BITS, PROBES = 1 << 21, 8
 SEGMENT_ENTRIES = int(SEGMENT_BITS * np.log(2) / PROBES)  # at which half of a segment's bits are set
-PART_SEGMENTS = 384  # 96 MB
+PART_SEGMENTS = 512  # 128 MB
 PAIR_WEIGHT = 0.2
 FREQUENT_WORDS = 500_000
 CHARS_AT_ONCE = 4_000_000
@@ -211,9 +211,9 @@ class LanguageModel:
         count, before = usual[level[at]], usual[np.append(level[-1], level[at][:-1])]
         share = (count + 0.5) / (self.tokens + 0.5 * (self.distinct + 1))
         both = np.flatnonzero((count > 0) & (before > 0))
-        pairs, place = np.unique(pair_keys(history(keys)[both], keys[both]), return_inverse=True)
+        pairs = pair_keys(history(keys)[both], keys[both])
         together = np.zeros(len(keys))
-        together[both] = np.minimum(usual[self.levels(pairs)][place], np.minimum(count[both], before[both]))
+        together[both] = np.minimum(usual[self.levels(pairs)], np.minimum(count[both], before[both]))
         mixed_share = (1 - PAIR_WEIGHT) * share + PAIR_WEIGHT * together / np.maximum(before, 1)
         return np.log10(np.where(before > 0, mixed_share, share))
 
