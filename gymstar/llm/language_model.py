@@ -211,9 +211,10 @@ class LanguageModel:
         count, before = usual[level[at]], usual[np.append(level[-1], level[at][:-1])]
         share = (count + 0.5) / (self.tokens + 0.5 * (self.distinct + 1))
         both = np.flatnonzero((count > 0) & (before > 0))
-        pairs = pair_keys(history(keys)[both], keys[both])
+        # In order of their keys, pairs are found faster: neighbours share a segment.
+        pairs, place = np.unique(pair_keys(history(keys)[both], keys[both]), return_inverse=True)
         together = np.zeros(len(keys))
-        together[both] = np.minimum(usual[self.levels(pairs)], np.minimum(count[both], before[both]))
+        together[both] = np.minimum(usual[self.levels(pairs)][place], np.minimum(count[both], before[both]))
         mixed_share = (1 - PAIR_WEIGHT) * share + PAIR_WEIGHT * together / np.maximum(before, 1)
         return np.log10(np.where(before > 0, mixed_share, share))
 
