@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
 from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"
@@ -28,6 +29,8 @@ NORMAL, USER_DEFINED, BYTE = 1, 4, 6
 CACHED_WORDS = 400_000
 CHARS_AT_ONCE = 4_000_000
 WORDS_AT_ONCE = 50_000
+# Longer words are encoded in windows of this many characters, which overlap.
+WINDOW, OVERLAP = 256, 64
 
 
 def _merge(piece: str, scores: dict[str, float]) -> tuple[str, ...]:
@@ -149,6 +152,56 @@ class PieceModel:
             rows, slot = rows[end[rows] > 0], slot - 1
         return result
 
+    def _encode_windows(self, codes: np.ndarray, start: int, count: int) -> tuple[list[np.ndarray], int, int]:
+        """Pieces from ``start`` on, the border that they reach, and how many of at most ``count`` windows fitted together.
+
+        The windows overlap and are encoded like words of one length. Neighbours are joined at a border that both have.
+        """
+        starts = np.arange(start, max(len(codes) - OVERLAP, start + 1), WINDOW - OVERLAP)[:count]
+        full = starts[starts + WINDOW <= len(codes)]
+        rows = list(self.encode_equal(np.lib.stride_tricks.sliding_window_view(codes, WINDOW)[full])) if len(full) else []
+        if len(full) < len(starts):
+            rows.extend(self.encode_equal(codes[None, starts[-1]:]))
+        done, first, pieces, joined = [], 0, rows[0][rows[0] != -1], 1
+        for at, row in zip(starts[1:], rows[1:]):
+            following = row[row != -1]
+            sizes = self._sizes(following)
+            ends, begins = at - WINDOW + OVERLAP + np.cumsum(self._sizes(pieces)), at + np.cumsum(sizes) - sizes
+            _, left, right = np.intersect1d(ends, begins, assume_unique=True, return_indices=True)
+            fits = np.flatnonzero(self.can_follow(self._known(pieces[left]), self._known(following[right])))
+            if not len(fits):
+                break
+            done.append(pieces[first:left[fits[0]] + 1])
+            first, pieces, joined = right[fits[0]], following, joined + 1
+        ends = starts[joined - 1] + np.cumsum(self._sizes(pieces))
+        if ends[-1] < len(codes):  # the last pieces of a window may be cut short
+            stop = np.searchsorted(ends, ends[-1] - WINDOW // 2)
+            pieces, ends = pieces[:stop + 1], ends[:stop + 1]
+        return [*done, pieces[first:]], int(ends[-1]), joined
+
+    def _known(self, ids: np.ndarray) -> np.ndarray:
+        return np.where(ids < 0, len(self.born) - 1, ids)
+
+    def _sizes(self, ids: np.ndarray) -> np.ndarray:
+        return self.length[self._known(ids)]
+
+    def encode_long(self, codes: np.ndarray) -> np.ndarray:
+        """Piece ids of one long word, put together from windows.
+
+        In long runs of one character neighbouring windows may have no border in common; the next ones then start at a
+        border of the last that fitted. Only one segmentation has no pieces that couldn't follow
+        each other, so a result without such a place is that of the whole word.
+        """
+        done, start, count = [], 0, CHARS_AT_ONCE // WINDOW
+        while start < len(codes):
+            found, end, joined = self._encode_windows(codes, start, count)
+            if done and not self.can_follow(self._known(done[-1][-1:]), self._known(np.concatenate(found)[:1]))[0]:
+                whole = self.encode_equal(codes[None])[0]
+                return whole[whole != -1]
+            done.append(np.concatenate(found))
+            start, count = end, min(4 * joined + 16, CHARS_AT_ONCE // WINDOW)
+        return np.concatenate(done)
+
     def encode_words(self, words: list[str]) -> dict[str, bytes]:
         """The piece ids of each word as bytes of 32-bit integers."""
         by_length: dict[int, list[str]] = {}
@@ -156,11 +209,12 @@ class PieceModel:
             by_length.setdefault(len(w), []).append(w)
         result = {}
         for length, group in by_length.items():
-            step = max(1, min(WORDS_AT_ONCE, CHARS_AT_ONCE // length))
+            step = 1 if length > WINDOW else min(WORDS_AT_ONCE, CHARS_AT_ONCE // length)
             for i in range(0, len(group), step):
                 part = group[i:i + step]
                 codes = np.frombuffer("".join(part).replace(" ", SPACE).encode("utf-32-le", "surrogatepass"), "<u4")
-                ids = self.encode_equal(codes.reshape(len(part), length).astype(np.uint64))
+                codes = codes.astype(np.uint64)
+                ids = self.encode_long(codes)[None] if length > WINDOW else self.encode_equal(codes.reshape(len(part), length))
                 known = ids != -1
                 plain = ~(ids < -1).any(axis=1)
                 flat, ends = ids[known].astype(np.int32).tobytes(), 4 * np.cumsum(known.sum(axis=1))
@@ -209,37 +263,43 @@ def _portions(texts: list[str]) -> Iterator[slice]:
     yield slice(start, len(texts))
 
 
-def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
-    """(doc_id, piece_ids array<int>) for every row of ``docs`` (doc_id, text, ...).
+def _with_column(rows: DataFrame, name: str, kind: DataType) -> StructType:
+    return StructType([*rows.schema.fields[:-1], StructField(name, kind)])
+
+
+def encode_documents(docs: DataFrame, model_path: str, carried: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, the ``carried`` columns, piece_ids array<int>) for every row of ``docs`` (doc_id, text, ...).
 
     Equal to what the SentencePiece library gives for the model. Null and empty texts have no pieces;
     characters outside the model become byte pieces. The driver reads the model
     file and sends its tables along, so executors need no copy of it.
     """
     model = docs.sparkSession.sparkContext.broadcast(load_model(model_path))
+    rows = docs.select(F.col("doc_id").cast("long"), *carried, F.col("text").cast("string"))
+    schema = _with_column(rows, "piece_ids", ArrayType(IntegerType()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache: dict[str, bytes] = {}
         with np.errstate(over="ignore"):
             for batch in batches:
-                texts = [t or "" for t in batch.column(1).to_pylist()]
+                texts = [t or "" for t in batch.columns[-1].to_pylist()]
                 for part in _portions(texts):
                     encoded = model.value.encode(texts[part], cache)
                     ends = np.r_[0, np.cumsum([len(e) // 4 for e in encoded])].astype(np.int32)
                     ids = pa.array(np.frombuffer(b"".join(encoded), np.int32))
-                    yield pa.RecordBatch.from_arrays([batch.column(0)[part], pa.ListArray.from_arrays(ends, ids)],
-                                                     ["doc_id", "piece_ids"])
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, piece_ids array<int>")
+                    yield pa.RecordBatch.from_arrays([*(c[part] for c in batch.columns[:-1]), pa.ListArray.from_arrays(ends, ids)],
+                                                     schema.names)
+    return rows.mapInArrow(run, schema)
 
 
-def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
-    """(doc_id, text) for every row of ``encoded`` (doc_id, piece_ids); null or no ids give an empty text."""
+def decode_documents(encoded: DataFrame, model_path: str, carried: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, the ``carried`` columns, text) for every row of ``encoded`` (doc_id, piece_ids); null or no ids give an empty text."""
     model = encoded.sparkSession.sparkContext.broadcast(load_model(model_path))
+    rows = encoded.select(F.col("doc_id").cast("long"), *carried, F.col("piece_ids").alias("_ids"))
+    schema = _with_column(rows, "text", StringType())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column(1)
-            texts = [model.value.decode(ids.values.to_numpy()) if ids.is_valid else "" for ids in lists]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["doc_id", "text"])
-    return encoded.select("doc_id", "piece_ids").mapInArrow(run, "doc_id long, text string")
+            texts = [model.value.decode(ids.values.to_numpy()) if ids.is_valid else "" for ids in batch.columns[-1]]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())], schema.names)
+    return rows.mapInArrow(run, schema)

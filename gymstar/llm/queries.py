@@ -75,8 +75,11 @@ def boilerplate_removed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Piece ids of every document."""
-    return pieces.encode_documents(read_table(spark, root, "documents"), piece_model())
+    """Piece ids of every document, and whether decoding them restores its text."""
+    mark = F.md5(F.coalesce("text", F.lit("")))
+    docs = read_table(spark, root, "documents").select("doc_id", "text", mark.alias("mark"))
+    decoded = pieces.decode_documents(pieces.encode_documents(docs, piece_model(), ("mark",)), piece_model(), ("mark", "piece_ids"))
+    return decoded.select("doc_id", "piece_ids", (mark == F.col("mark")).alias("restored"))
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
