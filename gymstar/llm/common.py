@@ -20,6 +20,20 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
 
 
+def row_key(*columns: str) -> Column:
+    """128 bits that stand for the values of ``columns``; null is a value like any other.
+
+    Tells rows apart that share an id or have none.
+    """
+    sized = lambda text: F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))
+    return F.md5(F.concat(*(sized(F.col(c).cast("string")) for c in columns)))
+
+
+def matching_rows(docs: DataFrame, columns: list[str], keys: DataFrame) -> DataFrame:
+    """(_key, _row, further columns of ``keys``): the rows of ``docs``, each as one struct, whose ``row_key(*columns)`` is in ``keys`` (_key, ...)."""
+    return docs.select(row_key(*columns).alias("_key"), F.struct("*").alias("_row")).join(keys, "_key")
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` to the session's shared checkpoint folder and read it from there.
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gymstar.llm.common import cut_lineage
+from gymstar.llm.near_duplicates import fingerprints, linked_fingerprints
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
@@ -23,14 +25,15 @@ def boilerplate_lines(docs: DataFrame, host: str = "source", ratio: float = 0.05
 
     A line is boilerplate if more than ``ratio`` of the host's pages carry it, and at
     least ``min_pages`` of them. A page counts once however often it repeats the
-    line, and pages of a host with the same lines count as one: copies of a text don't make
-    its lines boilerplate. A host has at most (lines of a page / ratio) such lines, however large it is.
+    line, and a host's pages whose texts are near copies count as one: copies of a text don't make
+    its lines boilerplate, and one of them can still be chosen later. A host has at most (lines of a page / ratio) such lines, however large it is.
     """
     blank = F.xxhash64(F.lit(""))
-    distinct = docs.select(F.col(host).alias("host"), line_keys(F.col("text")).alias("lines")).distinct()
+    marked = cut_lineage(fingerprints(docs.select(F.col(host).alias("host"), line_keys(F.col("text")).alias("lines"), "text")).distinct())
+    page = linked_fingerprints(cut_lineage(marked.select("fingerprint").distinct()))
     # A null line stands for the page itself, so that one grouping counts both.
-    pages = distinct.select("host", F.explode(F.concat(
-        F.array(F.lit(None).cast("long")), F.array_distinct(F.coalesce("lines", F.array().cast("array<long>"))))).alias("line"))
+    pages = marked.join(page, "fingerprint").select("host", "root", F.explode(F.concat(
+        F.array(F.lit(None).cast("long")), F.array_distinct(F.coalesce("lines", F.array().cast("array<long>"))))).alias("line")).distinct()
     counts = pages.where(F.col("line").isNull() | (F.col("line") != blank)).groupBy("host", "line").count()
     totals = counts.where("line IS NULL").select(F.col("host").alias("of"), F.col("count").alias("pages"))
     return (counts.where((F.col("line").isNotNull()) & (F.col("count") >= min_pages))

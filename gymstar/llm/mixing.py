@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gymstar.llm.common import WORD, cut_lineage
+from gymstar.llm.common import WORD, cut_lineage, matching_rows, row_key
 
 SALTS = 64
 
@@ -55,10 +55,15 @@ def mix_counts(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), budget: fl
     end, so no task holds a whole source. Texts that are null or empty have size 0. Sources
     stand in code-point order, null last. Repeated rows each count; equal runs give equal results.
     """
+    return _copies(docs, F.col("doc_id").cast("long"), weights, budget, most, seed)
+
+
+def _copies(docs: DataFrame, key: Column, weights: tuple[int, ...], budget: float, most: float, seed: int) -> DataFrame:
+    """What ``mix_counts`` returns, with ``key`` as doc_id."""
     size_class = F.floor(16 * F.log2(F.col("size") + F.lit(1.0))).cast("int")
     # "0" and "1" in front keep null apart from every name, and behind them.
     sized = cut_lineage(docs.select(
-        F.col("doc_id").cast("long"), F.col("source").cast("string"), text_size(F.col("text")).alias("size"))
+        key.alias("doc_id"), F.col("source").cast("string"), text_size(F.col("text")).alias("size"))
         .withColumn("source_key", F.when(F.col("source").isNull(), "1").otherwise(F.concat(F.lit("0"), "source")))
         .withColumn("class", size_class).withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int")))
     slot = ["source_key", "class", "salt"]
@@ -80,9 +85,11 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), budget: float = 1
         seed: int = 0) -> DataFrame:
     """The mixed corpus: every document as often as ``mix_counts`` says, with the columns of ``docs``.
 
-    Of repeated doc_ids each row is taken as often as the first of them.
+    Rows that share a doc_id, or have none, are told apart by source and text. Rows that agree in all three
+    are each taken their mean number of times, rounded.
     """
-    copies = (mix_counts(docs, weights, budget, most, seed).groupBy(F.col("doc_id").alias("_id"))
-              .agg(F.max("copies").alias("_copies")).where("_copies > 0"))
-    return (docs.join(copies, F.col("doc_id") == F.col("_id"))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns))
+    columns = ["doc_id", "source", "text"]
+    copies = (_copies(docs, row_key(*columns), weights, budget, most, seed).groupBy(F.col("doc_id").alias("_key"))
+              .agg(F.round(F.avg("copies")).cast("int").alias("_copies")).where("_copies > 0"))
+    return (matching_rows(docs, columns, copies)
+            .select("_row", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("_row.*"))

@@ -17,8 +17,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from gymstar.llm.common import cut_lineage
+from gymstar.llm.common import cut_lineage, matching_rows, row_key
 from gymstar.llm.components import connected_components
 
 SEED = 42
@@ -66,14 +67,15 @@ def simhash(texts: list[bytes | None], shingle_words: int) -> np.ndarray:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """(doc_id, fingerprint as long) for every row of ``docs``."""
+    """``docs`` with the column text replaced by fingerprint, a long that comes last."""
+    rows = docs.select(*(F.col(c) for c in docs.columns if c != "text"), F.col("text").cast("string"))
+    schema = StructType([*rows.schema.fields[:-1], StructField("fingerprint", LongType())])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = simhash(batch.column(1).cast(pa.binary()).to_pylist(), shingle_words)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.view(np.int64))],
-                                             ["doc_id", "fingerprint"])
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, fingerprint long")
+            values = simhash(batch.columns[-1].cast(pa.binary()).to_pylist(), shingle_words)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(values.view(np.int64))], schema.names)
+    return rows.mapInArrow(run, schema)
 
 
 def block_masks(max_bits: int, blocks: int = BLOCKS) -> list[int]:
@@ -141,6 +143,13 @@ def links(distinct: DataFrame, max_bits: int) -> DataFrame:
             .mapInArrow(run, "a long, b long"))
 
 
+def linked_fingerprints(distinct: DataFrame, max_bits: int = 3) -> DataFrame:
+    """``distinct`` (fingerprint, ...) with root, which is the same for all fingerprints that links connect."""
+    groups = connected_components(links(distinct.select("fingerprint"), max_bits))
+    return distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select(
+        *distinct.columns, F.coalesce("root", "fingerprint").alias("root"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of ``docs`` (doc_id, text, ...).
 
@@ -149,11 +158,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     fingerprint zero and are linked like any other; texts shorter than a shingle
     count as one shingle. Repeated rows stay. Other columns play no part.
     """
-    marked = cut_lineage(fingerprints(docs, shingle_words))
+    marked = cut_lineage(fingerprints(docs.select(F.col("doc_id").cast("long"), "text"), shingle_words))
     distinct = cut_lineage(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    groups = connected_components(links(distinct.select("fingerprint"), max_bits))
-    rooted = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
+    rooted = linked_fingerprints(distinct, max_bits)
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = rooted.join(smallest, "root").select("fingerprint", "component_id")
     return marked.join(named, "fingerprint").select(
@@ -161,7 +168,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """``docs`` with one row of each near-duplicate group: that of its smallest doc_id."""
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """``docs`` with one row of each near-duplicate group: that of its smallest doc_id.
+
+    A row without a doc_id stays only if its whole group has none. Rows that share an id are told apart by their texts.
+    """
+    columns = ["doc_id", "text"]
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row_key(*columns).alias("_key"))
+    marked = fingerprints(docs.select(place.alias("place"), "text"), shingle_words)
+    distinct = cut_lineage(marked.groupBy("fingerprint").agg(F.min("place").alias("place")))
+    first = linked_fingerprints(distinct, max_bits).groupBy("root").agg(F.min("place").alias("place"))
+    return matching_rows(docs, columns, first.select("place._key")).dropDuplicates(["_key"]).select("_row.*")
