@@ -32,7 +32,7 @@ def boilerplate_lines(docs: DataFrame, host: str = "source", ratio: float = 0.05
     marked = cut_lineage(fingerprints(docs.select(F.col(host).alias("host"), line_keys(F.col("text")).alias("lines"), "text")).distinct())
     page = linked_fingerprints(cut_lineage(marked.select("fingerprint").distinct()))
     # A null line stands for the page itself, so that one grouping counts both.
-    pages = marked.join(page, "fingerprint").select("host", "root", F.explode(F.concat(
+    pages = marked.join(page, "fingerprint").select("host", "root", F.col("lines").isNull().alias("missing"), F.explode(F.concat(
         F.array(F.lit(None).cast("long")), F.array_distinct(F.coalesce("lines", F.array().cast("array<long>"))))).alias("line")).distinct()
     counts = pages.where(F.col("line").isNull() | (F.col("line") != blank)).groupBy("host", "line").count()
     totals = counts.where("line IS NULL").select(F.col("host").alias("of"), F.col("count").alias("pages"))
