@@ -15,7 +15,6 @@ from gymstar.llm import (language_model, line_dedup, mixing, near_duplicates, ne
 from gymstar.llm.common import labelled_sample, read_table
 
 # Most labelled documents that a model learns from.
-TRUSTED_DOCUMENTS = 20_000
 QUALITY_DOCUMENTS = 20_000
 TOXICITY_DOCUMENTS = 8_000
 
@@ -59,9 +58,8 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trusted_documents(spark: SparkSession, root: str) -> DataFrame:
-    """At most ``TRUSTED_DOCUMENTS`` documents that are labelled as good."""
-    good = read_table(spark, root, "labels").where("quality = 1")
-    return labelled_sample(good, "quality", TRUSTED_DOCUMENTS).select("doc_id")
+    """All documents that are labelled as good."""
+    return read_table(spark, root, "labels").where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:

@@ -136,6 +136,12 @@ def test_quality_counts_and_verdict(spark, docs, texts, empty):
     assert quality_rules.judge(empty, trusted).count() == 0
 
 
+def test_every_document_labelled_as_good_is_trusted(spark, tmp_path):
+    labels = spark.range(30_000).selectExpr("id AS doc_id", "int(id % 6 > 0) AS quality")
+    labels.union(labels).write.parquet(str(tmp_path / "labels.parquet"))
+    assert queries.trusted_documents(spark, str(tmp_path)).count() == 25_000
+
+
 def test_quality_verdict_spares_good_text_that_is_rare_among_trusted(spark):
     # Invented words of two languages; few texts of the second one are trusted, and one unlabelled text has many copies.
     other = lambda i: made_up(60, i).translate(str.maketrans("abeilnorstu", "ogywkmupfdi"))
