@@ -142,6 +142,13 @@ def test_every_document_labelled_as_good_is_trusted(spark, tmp_path):
     assert queries.trusted_documents(spark, str(tmp_path)).count() == 25_000
 
 
+def test_quality_verdict_shuffles_no_texts(spark, docs):
+    rows = quality_rules._bucket_rows(docs.select("doc_id", "text"), docs.select("doc_id"))
+    plan = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert shuffled and not any(re.search(r"\btext#", columns) for columns in shuffled)
+
+
 def test_quality_verdict_spares_good_text_that_is_rare_among_trusted(spark):
     # Invented words of two languages; few texts of the second one are trusted, and one unlabelled text has many copies.
     other = lambda i: made_up(60, i).translate(str.maketrans("abeilnorstu", "ogywkmupfdi"))
