@@ -58,8 +58,8 @@ class PieceModel:
         self.prefix = " " if spec.add_dummy_prefix else ""
         self.unknown = next(i for i, p in enumerate(proto.pieces) if p.type == 2)
         self.byte_ids = {int(p.piece[3:5], 16): i for i, p in enumerate(proto.pieces) if p.type == BYTE}
-        self.spelt = [bytes([int(p.piece[3:5], 16)]) if p.type == BYTE else
-                      p.piece.replace(SPACE, " ").encode() if p.type == NORMAL else b"" for p in proto.pieces]
+        self.spelt = pa.array([bytes([int(p.piece[3:5], 16)]) if p.type == BYTE else
+                               p.piece.replace(SPACE, " ").encode() if p.type == NORMAL else b"" for p in proto.pieces], pa.large_binary())
         scores = {p.piece: p.score for p in proto.pieces if p.type == NORMAL}
         ids = {p.piece: i for i, p in enumerate(proto.pieces) if p.type == NORMAL}
         self.longest = max(map(len, scores))
@@ -243,8 +243,18 @@ class PieceModel:
         return [b"".join([cache[w] for w in s]) for s in split]
 
     def decode(self, ids: np.ndarray) -> str:
-        text = b"".join([self.spelt[i] for i in ids.tolist()]).decode("utf-8", "replace")
-        return text[len(self.prefix):] if text.startswith(self.prefix) else text
+        return self.decode_lists(pa.array([ids], pa.list_(pa.int32())))[0]
+
+    def decode_lists(self, ids: pa.ListArray) -> list[str]:
+        """The text of each list of piece ids; empty for null. All lists are spelt in one go."""
+        spelt = self.spelt.take(ids.flatten())
+        if not len(spelt):
+            return [""] * len(ids)
+        _, borders, data = spelt.buffers()
+        ends = np.cumsum(ids.value_lengths().fill_null(0).to_numpy())
+        cuts = np.frombuffer(borders, np.int64)[np.r_[0, ends]].tolist()
+        data = memoryview(data or b"")
+        return [str(data[start:end], "utf-8", "replace").removeprefix(self.prefix) for start, end in zip(cuts, cuts[1:])]
 
 
 @functools.lru_cache(maxsize=4)
@@ -300,6 +310,6 @@ def decode_documents(encoded: DataFrame, model_path: str, carried: tuple[str, ..
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [model.value.decode(ids.values.to_numpy()) if ids.is_valid else "" for ids in batch.columns[-1]]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())], schema.names)
+            texts = pa.array(model.value.decode_lists(batch.columns[-1]), pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], texts], schema.names)
     return rows.mapInArrow(run, schema)

@@ -170,6 +170,15 @@ def test_quality_verdict_on_languages_with_few_trusted_texts(spark):
     assert max(kept) < 1000 and len(kept) >= 190 and len({0, 1, 2, 3} & set(kept)) >= 3
 
 
+def test_many_lists_of_pieces_are_decoded_together():
+    import pyarrow as pa
+    model = pieces.load_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = ["two  words", "", "über 😀", "\n"]
+    ids = [np.frombuffer(e, np.int32).tolist() for e in model.encode(texts, {})]
+    assert model.decode_lists(pa.array([None, *ids, None], pa.list_(pa.int32()))) == ["", *texts, ""]
+    assert model.decode_lists(pa.array([None, []], pa.list_(pa.int32()))) == ["", ""]
+
+
 def test_pieces_equal_the_library(docs, texts, empty):
     import sentencepiece
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
