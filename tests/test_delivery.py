@@ -72,3 +72,11 @@ def test_large_files_are_split_unless_a_value_spans_lines(spark, scratch):
         assert rows.rdd.getNumPartitions() > 3 and rows.where("_unreadable IS NULL").count() == 20_000
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_only_unreadable_rows_are_kept_as_text(spark, scratch):
+    # Made-up rooms: the second one's capacity is deliberately no number.
+    folder = f"{scratch}/rooms"
+    spark.createDataFrame([("1", "A", "20"), ("2", "B", "many")], "room_id string, room_label string, capacity string").write.csv(folder, header=True)
+    rows = {r["room_id"]: (r["_unreadable"], r["_text"]) for r in read_delivery(spark, folder, SCHEMAS["rooms"]).collect()}
+    assert rows == {1: (None, None), 2: ("capacity", '{"room_id":"2","room_label":"B","capacity":"many"}')}
