@@ -4,6 +4,7 @@ import datetime as dt
 import glob
 import os
 import shutil
+import threading
 
 import pytest
 
@@ -94,3 +95,14 @@ def test_appends_can_be_repeated(spark, small, scratch):
     for _ in range(2):
         changes.append_members_validated(t("members"), t("addresses"), f"{scratch}/m", f"{scratch}/m_rejected", scratch)
     assert spark.read.parquet(f"{scratch}/m", f"{scratch}/m_rejected").count() == t("members").distinct().count()
+
+
+def test_refresh_computes_results_side_by_side(spark, scratch):
+    both = threading.Barrier(2, timeout=30)  # breaks unless two results are under way together
+
+    def rows(n):
+        both.wait()
+        return spark.range(n)
+
+    written = refresh.write_results(spark, {"a": lambda: rows(3), "b": lambda: rows(5)}, scratch, "1")
+    assert {tuple(r) for r in written.collect()} == {("a", 3), ("b", 5)}
